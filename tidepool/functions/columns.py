@@ -48,6 +48,17 @@ def epoch_micros(c) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {_sql(c)})")
 
 
+def as_instant(c) -> Column:
+    """A TIMESTAMP_NTZ as a TIMESTAMP at the same UTC wall-clock time, for APIs
+    that need TIMESTAMP (stream watermarks), whatever the session time zone."""
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def instant_as_ntz(c) -> Column:
+    """Inverse of :func:`as_instant`."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({_sql(c)}), {EPOCH_NTZ})")
+
+
 def micros_between(start, end) -> Column:
     """``end - start`` in microseconds (TIMESTAMP_NTZ inputs)."""
     return F.expr(f"timestampdiff(MICROSECOND, {_sql(start)}, {_sql(end)})")

@@ -30,38 +30,49 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[Column],
-                 buckets: int = 16, deleted: str | None = None):
+                 buckets: int = 16, deleted: str | None = None, bucket_by: list[str] | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.bucket_by = list(bucket_by or keys)
         self.order = list(order)
         self.buckets = buckets
         self.deleted = deleted
 
     def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge ``updates`` (rows with the table's columns) into the table."""
+    def merge(self, updates: DataFrame) -> list[int]:
+        """Merge ``updates`` (rows with the table's columns) into the table;
+        returns the buckets rewritten."""
         checkpoint_dir(self.spark)
         upd = first_per_key(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
         if self.exists():
             touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]  # at most `buckets` ids
             if not touched:
-                return
+                return []
             old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
             merged = first_per_key(old.unionByName(upd, allowMissingColumns=True), self.keys, self.order)
         else:
             merged = upd
+            touched = None
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
-
-    def read(self, include_deleted: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.path).drop(BUCKET)
+        if touched is None:
+            touched = [r[0] for r in merged.select(BUCKET).distinct().collect()]
+        return sorted(touched)
+
+    def read(self, include_deleted: bool = False, buckets: list[int] | None = None,
+             keep_bucket: bool = False) -> DataFrame:
+        df = self.spark.read.parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        if not keep_bucket:
+            df = df.drop(BUCKET)
         if self.deleted and not include_deleted:
             df = df.where(~F.col(self.deleted)).drop(self.deleted)
         return df
