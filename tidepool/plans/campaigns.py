@@ -92,3 +92,42 @@ def campaign_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases, touches, campaigns = _inputs(spark, tables_dir)
     attribution = last_touch_attribution(purchases, touches, campaigns)
     return campaign_performance(attribution, touches, campaigns)
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+def _attribution_sql() -> str:
+    from tidepool.plans.purchases import CURRENT_PURCHASES_SQL
+    from tidepool.plans.touchpoints import DEDUPLICATED_TOUCHPOINTS_SQL
+    return f"""
+WITH p AS (SELECT * FROM ({CURRENT_PURCHASES_SQL}) WHERE status = 'completed' AND customer_id IS NOT NULL),
+t AS (SELECT * FROM ({DEDUPLICATED_TOUCHPOINTS_SQL}) WHERE customer_id IS NOT NULL AND campaign_id IS NOT NULL),
+c AS (SELECT p.purchase_id, t.campaign_id, t.touch_id,
+             row_number() OVER (PARTITION BY p.purchase_id ORDER BY t.event_time DESC, t.touch_id DESC) AS rn
+      FROM p JOIN t ON t.customer_id = p.customer_id
+       AND t.event_time <= p.ordered_at AND t.event_time >= p.ordered_at - INTERVAL 7 DAY),
+w AS (SELECT * FROM c WHERE rn = 1)
+SELECT p.purchase_id, p.customer_id, p.ordered_at, p.total_amount, w.campaign_id, w.touch_id,
+       CASE WHEN w.campaign_id IS NULL THEN NULL
+            ELSE w.campaign_id IN (SELECT campaign_id FROM campaigns) END AS campaign_known
+FROM p LEFT JOIN w USING (purchase_id)
+"""
+
+
+def _performance_sql() -> str:
+    from tidepool.plans.touchpoints import DEDUPLICATED_TOUCHPOINTS_SQL
+    return f"""
+WITH a AS ({_attribution_sql()}),
+t AS (SELECT campaign_id, count(*) AS touches, count(DISTINCT customer_id) AS customers
+      FROM ({DEDUPLICATED_TOUCHPOINTS_SQL}) WHERE campaign_id IS NOT NULL GROUP BY 1),
+o AS (SELECT campaign_id, count(*) AS orders, sum(total_amount) AS rev FROM a WHERE campaign_id IS NOT NULL GROUP BY 1),
+ids AS (SELECT campaign_id FROM campaigns UNION SELECT campaign_id FROM t UNION SELECT campaign_id FROM o)
+SELECT ids.campaign_id, coalesce(t.touches, 0) AS touches, coalesce(t.customers, 0) AS customers,
+       coalesce(o.orders, 0) AS orders, CAST(coalesce(o.rev, 0) AS DECIMAL(18,2)) AS revenue, c.budget,
+       CASE WHEN c.budget IS NULL OR c.budget = 0 THEN NULL
+            ELSE CAST(CAST(coalesce(o.rev, 0) AS DECIMAL(18,2)) / c.budget AS DOUBLE) END AS return_on_budget
+FROM ids LEFT JOIN t USING (campaign_id) LEFT JOIN o USING (campaign_id) LEFT JOIN campaigns c USING (campaign_id)
+"""
+
+
+LAST_TOUCH_ATTRIBUTION_SQL = _attribution_sql()
+CAMPAIGN_PERFORMANCE_SQL = _performance_sql()

@@ -62,3 +62,34 @@ def churn_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = lake.write_table(features_from_tables(spark, tables_dir), "ml", "churn_features",
                             mode="overwrite", zone="derived")
     return spark.table(name)
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+def _features_sql() -> str:
+    from tidepool.plans.purchases import CURRENT_PURCHASES_SQL
+    from tidepool.plans.touchpoints import DEDUPLICATED_TOUCHPOINTS_SQL, SESSIONS_SQL
+    return f"""
+WITH p AS (SELECT * FROM ({CURRENT_PURCHASES_SQL}) WHERE status = 'completed'),
+e AS ({DEDUPLICATED_TOUCHPOINTS_SQL}),
+s AS ({SESSIONS_SQL}),
+po AS (SELECT l.customer_id, count(p.purchase_id) AS completed_orders, sum(p.total_amount) AS rev,
+              max(p.ordered_at) AS last_at
+       FROM churn_labels l JOIN p ON p.customer_id = l.customer_id AND p.ordered_at < CAST(l.label_date AS TIMESTAMP)
+       GROUP BY 1),
+eo AS (SELECT l.customer_id, count(*) AS touches, count(DISTINCT CAST(e.event_time AS DATE)) AS active_days
+       FROM churn_labels l JOIN e ON e.customer_id = l.customer_id AND e.event_time < CAST(l.label_date AS TIMESTAMP)
+       GROUP BY 1),
+so AS (SELECT l.customer_id, count(*) AS sessions
+       FROM churn_labels l JOIN s ON s.customer_id = l.customer_id AND s.session_start < CAST(l.label_date AS TIMESTAMP)
+       GROUP BY 1)
+SELECT l.customer_id, coalesce(po.completed_orders, 0) AS completed_orders,
+       CAST(coalesce(po.rev, 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(floor((epoch_us(CAST(l.label_date AS TIMESTAMP)) - epoch_us(po.last_at)) / 86400000000.0) AS INTEGER)
+         AS days_since_last_order,
+       coalesce(eo.touches, 0) AS touches, coalesce(so.sessions, 0) AS sessions,
+       coalesce(eo.active_days, 0) AS active_days, l.churned
+FROM churn_labels l LEFT JOIN po USING (customer_id) LEFT JOIN eo USING (customer_id) LEFT JOIN so USING (customer_id)
+"""
+
+
+CHURN_FEATURES_SQL = _features_sql()

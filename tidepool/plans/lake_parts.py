@@ -162,3 +162,97 @@ def schema_drift_report_job(spark, tables_dir):
 
 def list_datasets_job(spark, tables_dir, search: str = ""):
     return list_datasets(_parts(spark, tables_dir), search)
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+LATEST_PARTS_SQL = """
+SELECT part_path, dataset, table_name, snapshot, part_index, row_count
+FROM (SELECT *, max(snapshot) OVER (PARTITION BY dataset, table_name) AS latest FROM lake_parts)
+WHERE latest IS NULL OR snapshot = latest
+"""
+
+TABLE_STORAGE_SQL = """
+WITH p AS (SELECT *, max(snapshot) OVER (PARTITION BY dataset, table_name) AS latest FROM lake_parts)
+SELECT dataset, table_name,
+       CASE WHEN count(DISTINCT zone) = 1 AND count(zone) = count(*) THEN min(zone) END AS zone,
+       count(DISTINCT snapshot) AS snapshots, max(snapshot) AS latest_snapshot, count(*) AS parts,
+       CAST(coalesce(sum(row_count) FILTER (WHERE latest IS NULL OR snapshot = latest), 0) AS BIGINT) AS latest_rows,
+       CAST(sum(byte_size) AS BIGINT) AS total_bytes
+FROM p GROUP BY 1, 2
+"""
+
+RETENTION_PLAN_SQL = """
+WITH s AS (SELECT dataset, table_name, snapshot,
+                  dense_rank() OVER (PARTITION BY dataset, table_name ORDER BY snapshot DESC) AS rk
+           FROM (SELECT DISTINCT dataset, table_name, snapshot FROM lake_parts WHERE snapshot IS NOT NULL))
+SELECT p.part_path, p.dataset, p.table_name, p.snapshot, p.byte_size
+FROM lake_parts p JOIN s USING (dataset, table_name, snapshot) WHERE s.rk > 3
+"""
+
+ROW_ORDINAL_OFFSETS_SQL = """
+SELECT part_path,
+       CAST(coalesce(sum(row_count) OVER w - row_count, 0) AS BIGINT) AS first_row,
+       CAST(coalesce(sum(row_count) OVER w - row_count, 0) + row_count - 1 AS BIGINT) AS last_row,
+       CAST(sum(row_count) OVER (PARTITION BY dataset, table_name, snapshot) AS BIGINT) AS table_rows
+FROM lake_parts
+WINDOW w AS (PARTITION BY dataset, table_name, snapshot ORDER BY part_index, part_path
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+UNION_SCHEMA_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY dataset, table_name
+                                        ORDER BY snapshot NULLS FIRST, part_index, part_path) AS prank
+           FROM lake_parts),
+t AS (SELECT dataset, table_name, count(*) AS n FROM lake_parts GROUP BY 1, 2),
+c AS (SELECT r.dataset, r.table_name, r.prank, r.part_path, c.pos, c.col.name AS column_name, c.col.type AS column_type
+      FROM r, LATERAL (SELECT unnest(from_json(r.columns_json, '[{{"name":"VARCHAR","type":"VARCHAR"}}]')) AS col,
+                              generate_subscripts(from_json(r.columns_json, '[{{"name":"VARCHAR","type":"VARCHAR"}}]'), 1) AS pos) c),
+g AS (SELECT dataset, table_name, column_name, min((prank, pos)) AS first_seen,
+             list_sort(list_distinct(list(column_type))) AS types, count(DISTINCT part_path) AS parts_with
+      FROM c GROUP BY 1, 2, 3)
+SELECT g.dataset, g.table_name, g.column_name,
+       CAST(row_number() OVER (PARTITION BY g.dataset, g.table_name ORDER BY first_seen) AS INTEGER) AS position,
+       CASE WHEN len(types) = 1 THEN types[1] WHEN types = ['bigint', 'double'] THEN 'double' ELSE 'string' END
+         AS resolved_type,
+       parts_with, t.n - parts_with AS parts_without
+FROM g JOIN t USING (dataset, table_name)
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH c AS (SELECT p.dataset, p.table_name, p.snapshot, x.col.name AS column_name, x.col.type AS column_type
+           FROM lake_parts p, LATERAL (SELECT unnest(from_json(p.columns_json,
+                                        '[{"name":"VARCHAR","type":"VARCHAR"}]')) AS col) x
+           WHERE p.snapshot IS NOT NULL),
+names AS (SELECT dataset, table_name, snapshot, column_name, list_sort(list_distinct(list(column_type))) AS types
+          FROM c GROUP BY 1, 2, 3, 4),
+seq AS (SELECT dataset, table_name, snapshot,
+               lag(snapshot) OVER (PARTITION BY dataset, table_name ORDER BY snapshot) AS previous_snapshot
+        FROM (SELECT DISTINCT dataset, table_name, snapshot FROM lake_parts WHERE snapshot IS NOT NULL)),
+pairs AS (SELECT * FROM seq WHERE previous_snapshot IS NOT NULL),
+cur AS (SELECT p.dataset, p.table_name, p.snapshot, p.previous_snapshot, n.column_name, n.types
+        FROM pairs p JOIN names n ON n.dataset = p.dataset AND n.table_name = p.table_name AND n.snapshot = p.snapshot),
+prev AS (SELECT p.dataset, p.table_name, p.snapshot, p.previous_snapshot, n.column_name, n.types
+         FROM pairs p JOIN names n ON n.dataset = p.dataset AND n.table_name = p.table_name
+                                 AND n.snapshot = p.previous_snapshot),
+j AS (SELECT coalesce(cur.dataset, prev.dataset) AS dataset, coalesce(cur.table_name, prev.table_name) AS table_name,
+             coalesce(cur.snapshot, prev.snapshot) AS snapshot,
+             coalesce(cur.previous_snapshot, prev.previous_snapshot) AS previous_snapshot,
+             coalesce(cur.column_name, prev.column_name) AS column_name,
+             CASE WHEN prev.types IS NULL THEN 'added' WHEN cur.types IS NULL THEN 'removed'
+                  WHEN cur.types <> prev.types THEN 'retyped' END AS kind
+      FROM cur FULL OUTER JOIN prev ON cur.dataset = prev.dataset AND cur.table_name = prev.table_name
+                                   AND cur.snapshot = prev.snapshot AND cur.column_name = prev.column_name),
+agg AS (SELECT dataset, table_name, snapshot, previous_snapshot,
+               list_sort(coalesce(list(column_name) FILTER (WHERE kind = 'added'), []::VARCHAR[])) AS added,
+               list_sort(coalesce(list(column_name) FILTER (WHERE kind = 'removed'), []::VARCHAR[])) AS removed,
+               list_sort(coalesce(list(column_name) FILTER (WHERE kind = 'retyped'), []::VARCHAR[])) AS retyped
+        FROM j GROUP BY 1, 2, 3, 4)
+SELECT * FROM agg WHERE len(added) + len(removed) + len(retyped) > 0
+"""
+
+LIST_DATASETS_SQL = """
+SELECT array_to_string(groups, '/') AS groups_path, dataset, count(DISTINCT table_name) AS tables,
+       count(*) AS parts, CAST(sum(row_count) AS BIGINT) AS rows, CAST(sum(byte_size) AS BIGINT) AS bytes,
+       max(written_at) AS last_written
+FROM lake_parts WHERE position(lower('{search}') IN lower(dataset)) > 0 GROUP BY 1, 2
+"""

@@ -306,3 +306,156 @@ def upsert_changes_into_latest_profiles_job(spark: SparkSession, tables_dir: str
     merged = upsert_profile_changes(spark.table(name), fold_changes(changes)).checkpoint()
     lake.write_table(merged, "crm", "current_profiles", mode="overwrite", zone="clean")
     return spark.table(name)
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+LATEST_PROFILES_SQL = "SELECT * FROM profiles WHERE snapshot = (SELECT max(snapshot) FROM profiles)"
+
+PROFILES_AS_OF_SQL = """
+SELECT * FROM profiles
+WHERE snapshot = (SELECT max(snapshot) FROM profiles WHERE snapshot <= DATE '{as_of}')
+"""
+
+ALL_PROFILES_SQL = "SELECT * FROM profiles"
+
+_WS_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+PERSONS_SQL = f"""
+WITH RECURSIVE latest AS ({LATEST_PROFILES_SQL}),
+recs AS (SELECT DISTINCT source, source_key, source || ':' || source_key AS node FROM latest),
+keys AS (
+  SELECT DISTINCT source || ':' || source_key AS node, 'c:' || CAST(customer_id AS VARCHAR) AS k
+  FROM latest WHERE customer_id IS NOT NULL
+  UNION
+  SELECT DISTINCT source || ':' || source_key, 'e:' || lower({_WS_TRIM.format(c='email')})
+  FROM latest WHERE email IS NOT NULL AND lower({_WS_TRIM.format(c='email')}) <> ''),
+edges AS (SELECT DISTINCT a.node AS a, b.node AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach(node, other) USING KEY (node, other) AS (
+  SELECT node, node FROM recs
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other),
+comp AS (SELECT node, min(other) AS person_key FROM reach GROUP BY node)
+SELECT r.source, r.source_key, c.person_key,
+       count(*) OVER (PARTITION BY c.person_key) AS component_size
+FROM recs r JOIN comp c USING (node)
+"""
+
+GOLDEN_PROFILE_SQL = f"""
+WITH latest AS ({LATEST_PROFILES_SQL}),
+persons AS ({PERSONS_SQL}),
+rows AS (
+  SELECT p.person_key, l.*,
+         CASE l.source WHEN 'shop' THEN 0 WHEN 'crm' THEN 1 WHEN 'loyalty' THEN 2 ELSE 3 END AS prio,
+         nullif(lower({_WS_TRIM.format(c='l.email')}), '') AS n_email,
+         upper({_WS_TRIM.format(c='l.country')}) AS n_country,
+         CASE WHEN l.birth_date = DATE '1900-01-01' THEN NULL ELSE l.birth_date END AS n_birth
+  FROM latest l JOIN persons p USING (source, source_key))
+SELECT person_key, min(customer_id) AS customer_id,
+       arg_min(n_email, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE n_email IS NOT NULL) AS email,
+       arg_min(phone, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE phone IS NOT NULL) AS phone,
+       arg_min(first_name, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+       arg_min(last_name, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+       arg_min(n_birth, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE n_birth IS NOT NULL) AS birth_date,
+       arg_min(n_country, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE n_country IS NOT NULL) AS country,
+       arg_min(city, (prio, -epoch_us(updated_at), -record_id)) FILTER (WHERE city IS NOT NULL) AS city,
+       arg_min(marketing_opt_in, (prio, -epoch_us(updated_at), -record_id))
+         FILTER (WHERE marketing_opt_in IS NOT NULL) AS marketing_opt_in,
+       list_sort(list_distinct(list(source))) AS sources,
+       count(DISTINCT (source, source_key)) AS records
+FROM rows GROUP BY person_key
+"""
+
+MARKETING_AUDIENCE_SQL = f"""
+SELECT email, count(*) AS persons, min(customer_id) AS customer_id
+FROM ({GOLDEN_PROFILE_SQL}) WHERE marketing_opt_in AND email IS NOT NULL GROUP BY email
+"""
+
+PROFILE_QUALITY_SQL = f"""
+WITH l AS (SELECT *, {_WS_TRIM.format(c='email')} AS t FROM ({LATEST_PROFILES_SQL}))
+SELECT source, count(*) AS rows, count(DISTINCT source_key) AS records,
+       count(*) - count(DISTINCT source_key) AS repeated_rows,
+       count(*) FILTER (WHERE email IS NULL OR t = '') AS email_missing,
+       count(*) FILTER (WHERE NOT (email IS NULL OR t = '')
+                        AND NOT regexp_full_match(t, '[^@\\s]+@[^@\\s]*\\.[^@\\s]*')) AS email_invalid,
+       count(*) FILTER (WHERE phone IS NULL) AS phone_missing,
+       count(*) FILTER (WHERE birth_date = DATE '1900-01-01') AS birth_placeholder,
+       count(*) FILTER (WHERE birth_date IS NULL) AS birth_missing,
+       count(*) FILTER (WHERE country <> upper(country)) AS country_not_upper
+FROM l GROUP BY source
+"""
+
+_COMPARED_SQL = ", ".join(COMPARED)
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH s AS (SELECT DISTINCT snapshot FROM profiles),
+s1 AS (SELECT max(snapshot) AS v FROM s),
+s0 AS (SELECT max(snapshot) AS v FROM s WHERE snapshot < (SELECT v FROM s1)),
+reps AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, source_key, snapshot
+                                                      ORDER BY record_id DESC) AS rn FROM profiles) WHERE rn = 1),
+n AS (SELECT * FROM reps WHERE snapshot = (SELECT v FROM s1)),
+o AS (SELECT * FROM reps WHERE snapshot = (SELECT v FROM s0)),
+j AS (SELECT coalesce(n.source, o.source) AS source, coalesce(n.source_key, o.source_key) AS source_key,
+             n.source IS NOT NULL AS in_new, o.source IS NOT NULL AS in_old,
+             list_sort(list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in COMPARED)}],
+                                   lambda x: x IS NOT NULL)) AS diffs
+      FROM n FULL OUTER JOIN o ON n.source = o.source AND n.source_key = o.source_key)
+SELECT source, source_key,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_old AND in_new THEN diffs ELSE []::VARCHAR[] END AS changed_columns
+FROM j WHERE NOT in_old OR NOT in_new OR len(diffs) > 0
+"""
+
+SCD2_HISTORY_SQL = f"""
+WITH s AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS idx FROM (SELECT DISTINCT snapshot FROM profiles)),
+reps AS (SELECT r.*, s.idx FROM (SELECT *, row_number() OVER (PARTITION BY source, source_key, snapshot
+                                                               ORDER BY record_id DESC) AS rn FROM profiles) r
+         JOIN s USING (snapshot) WHERE rn = 1),
+f AS (SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                       OR lag(email) OVER w IS DISTINCT FROM email OR lag(phone) OVER w IS DISTINCT FROM phone
+                       OR lag(city) OVER w IS DISTINCT FROM city
+                       OR lag(loyalty_tier) OVER w IS DISTINCT FROM loyalty_tier
+                       OR lag(marketing_opt_in) OVER w IS DISTINCT FROM marketing_opt_in THEN 1 ELSE 0 END AS st
+      FROM reps WINDOW w AS (PARTITION BY source, source_key ORDER BY idx)),
+v AS (SELECT *, sum(st) OVER (PARTITION BY source, source_key ORDER BY idx
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM f),
+g AS (SELECT source, source_key, version, min(snapshot) AS valid_from, max(idx) AS last_idx,
+             arg_min(email, idx) AS email, arg_min(phone, idx) AS phone, arg_min(city, idx) AS city,
+             arg_min(loyalty_tier, idx) AS loyalty_tier, arg_min(marketing_opt_in, idx) AS marketing_opt_in
+      FROM v GROUP BY 1, 2, 3)
+SELECT g.source, g.source_key, CAST(g.version AS INTEGER) AS version, g.valid_from, s.snapshot AS valid_to,
+       s.snapshot IS NULL AS is_current, g.email, g.phone, g.city, g.loyalty_tier, g.marketing_opt_in
+FROM g LEFT JOIN s ON s.idx = g.last_idx + 1
+"""
+
+_FOLD_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, source_key ORDER BY seq DESC, change_id DESC) AS rn
+               FROM {changes}) WHERE rn = 1
+"""
+
+APPLIED_CHANGES_SQL = f"""
+SELECT source, source_key, email, phone, first_name, last_name, city, loyalty_tier, marketing_opt_in,
+       seq AS last_seq, changed_at AS last_changed_at
+FROM ({_FOLD_SQL.format(changes='profile_changes')}) WHERE op <> 'DELETE'
+"""
+
+UPSERTED_PROFILES_SQL = f"""
+WITH latest AS ({LATEST_PROFILES_SQL}),
+base AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, source_key ORDER BY record_id DESC) AS rn
+                        FROM latest WHERE source IN ('crm', 'loyalty')) WHERE rn = 1),
+ch AS (SELECT * FROM profile_changes
+       WHERE changed_at >= CAST((SELECT max(snapshot) FROM profiles) + INTERVAL 1 DAY AS TIMESTAMP)),
+f AS ({_FOLD_SQL.format(changes='ch')})
+SELECT coalesce(b.source, f.source) AS source, coalesce(b.source_key, f.source_key) AS source_key,
+       b.customer_id,
+       CASE WHEN f.source IS NOT NULL THEN f.email ELSE b.email END AS email,
+       CASE WHEN f.source IS NOT NULL THEN f.phone ELSE b.phone END AS phone,
+       CASE WHEN f.source IS NOT NULL THEN f.first_name ELSE b.first_name END AS first_name,
+       CASE WHEN f.source IS NOT NULL THEN f.last_name ELSE b.last_name END AS last_name,
+       b.country,
+       CASE WHEN f.source IS NOT NULL THEN f.city ELSE b.city END AS city,
+       CASE WHEN f.source IS NOT NULL THEN f.loyalty_tier ELSE b.loyalty_tier END AS loyalty_tier,
+       CASE WHEN f.source IS NOT NULL THEN f.marketing_opt_in ELSE b.marketing_opt_in END AS marketing_opt_in,
+       CASE WHEN f.source IS NOT NULL THEN 'changes' ELSE 'snapshot' END AS updated_from
+FROM base b FULL OUTER JOIN f ON b.source = f.source AND b.source_key = f.source_key
+WHERE f.op IS NULL OR f.op <> 'DELETE'
+"""

@@ -166,3 +166,90 @@ def retention_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_purchase_amount_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_purchase_amount_percentiles(_current(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+CURRENT_PURCHASES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC) AS rn FROM purchases)
+WHERE rn = 1
+"""
+
+PURCHASE_LINES_SQL = f"""
+SELECT purchase_id, CAST(i AS INTEGER) AS line_no, customer_id, status, ordered_at,
+       lines[i].sku AS sku, lines[i].qty AS qty, lines[i].unit_price AS unit_price,
+       CAST(lines[i].qty * lines[i].unit_price AS DECIMAL(18,2)) AS line_amount
+FROM (SELECT *, generate_subscripts(lines, 1) AS i FROM ({CURRENT_PURCHASES_SQL}))
+"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
+SELECT customer_id, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'completed') AS completed_orders,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(18,2)) AS revenue,
+       count(*) FILTER (WHERE status = 'refunded') AS refunded_orders,
+       min(ordered_at) FILTER (WHERE status = 'completed') AS first_order_at,
+       max(ordered_at) FILTER (WHERE status = 'completed') AS last_order_at
+FROM ({CURRENT_PURCHASES_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+RFM_SCORES_SQL = f"""
+WITH b AS (
+  SELECT customer_id,
+         CAST(floor((epoch_us(TIMESTAMP '2024-03-01 00:00:00') - epoch_us(last_order_at)) / 86400000000.0) AS INTEGER)
+           AS recency_days,
+         completed_orders AS frequency, revenue AS monetary
+  FROM ({CUSTOMER_PURCHASE_SUMMARY_SQL}) WHERE completed_orders >= 1),
+r AS (
+  SELECT *, rank() OVER (ORDER BY recency_days DESC) AS rr, rank() OVER (ORDER BY frequency) AS fr,
+         rank() OVER (ORDER BY monetary) AS mr, count(*) OVER () AS n FROM b)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score,
+       CAST(CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS VARCHAR) ||
+       CAST(CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS VARCHAR) ||
+       CAST(CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS VARCHAR) AS rfm
+FROM r
+"""
+
+TOP_SKUS_BY_COUNTRY_SQL = f"""
+WITH latest AS (SELECT * FROM profiles WHERE snapshot = (SELECT max(snapshot) FROM profiles)),
+shop AS (SELECT customer_id, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country FROM (
+           SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY record_id DESC) AS rn
+           FROM latest WHERE source = 'shop') WHERE rn = 1),
+l AS ({PURCHASE_LINES_SQL}),
+agg AS (SELECT s.country, l.sku, CAST(sum(l.qty) AS BIGINT) AS units,
+               CAST(sum(l.line_amount) AS DECIMAL(18,2)) AS revenue
+        FROM l JOIN shop s ON s.customer_id = l.customer_id
+        WHERE l.status = 'completed' AND l.customer_id IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY units DESC, sku) AS rank FROM agg)
+SELECT country, CAST(rank AS INTEGER) AS rank, sku, units, revenue FROM rk WHERE rank <= 10
+"""
+
+COUPON_USAGE_SQL = f"""
+SELECT upper(regexp_replace(coupon_code, '^\\s+|\\s+$', '', 'g')) AS code, count(*) AS orders,
+       count(DISTINCT customer_id) AS customers,
+       CAST(sum(discount_amount) AS DECIMAL(18,2)) AS discount_total,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue
+FROM ({CURRENT_PURCHASES_SQL}) WHERE status = 'completed' AND coupon_code IS NOT NULL GROUP BY 1
+"""
+
+STORE_DAILY_SALES_SQL = f"""
+SELECT store_id, CAST(ordered_at AS DATE) AS day, count(*) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum((SELECT coalesce(sum(x.qty), 0) FROM unnest(lines) AS t(x))) AS BIGINT) AS units
+FROM ({CURRENT_PURCHASES_SQL}) WHERE channel = 'store' AND status = 'completed' GROUP BY 1, 2
+"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH p AS (SELECT customer_id, CAST(date_trunc('week', ordered_at) AS DATE) AS week
+           FROM ({CURRENT_PURCHASES_SQL}) WHERE status = 'completed' AND customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM p GROUP BY 1),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (SELECT c.cohort_week, CAST((p.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+             count(DISTINCT p.customer_id) AS active_customers
+      FROM p JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT a.cohort_week, a.week_offset, a.active_customers, z.cohort_size,
+       CAST(a.active_customers AS DOUBLE) / z.cohort_size AS retention
+FROM a JOIN z USING (cohort_week)
+"""

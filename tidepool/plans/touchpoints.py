@@ -177,3 +177,100 @@ def approx_daily_distinct_visitors_job(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_pages(_events(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) used by the tests -------------------------
+DEDUPLICATED_TOUCHPOINTS_SQL = """
+SELECT touch_id, customer_id, anonymous_id, channel,
+       lower(regexp_replace(event_name, '^\\s+|\\s+$', '', 'g')) AS event_name,
+       event_time, received_at, campaign_id, page_url, user_agent, value, properties, deliveries
+FROM (SELECT *, row_number() OVER (PARTITION BY touch_id ORDER BY received_at) AS rn,
+             count(*) OVER (PARTITION BY touch_id) AS deliveries
+      FROM touchpoints)
+WHERE rn = 1
+"""
+
+FIRST_DELIVERIES_SQL = f"""
+SELECT * EXCLUDE (deliveries) FROM ({DEDUPLICATED_TOUCHPOINTS_SQL})
+"""
+
+_SESSION_EVENTS_SQL = f"""
+WITH e AS ({DEDUPLICATED_TOUCHPOINTS_SQL}),
+g AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000
+                 THEN 1 ELSE 0 END AS st
+  FROM e WINDOW w AS (PARTITION BY anonymous_id ORDER BY event_time, touch_id)),
+n AS (
+  SELECT *, sum(st) OVER (PARTITION BY anonymous_id ORDER BY event_time, touch_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn
+  FROM g)
+"""
+
+SESSIONS_SQL = _SESSION_EVENTS_SQL + """
+SELECT anonymous_id || '#' || CAST(sn AS VARCHAR) AS session_id, anonymous_id,
+       min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       min(customer_id) AS customer_id, arg_min(channel, (epoch_us(event_time), touch_id)) AS first_channel
+FROM n GROUP BY anonymous_id, sn
+"""
+
+DAILY_CHANNEL_ACTIVITY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, channel, count(*) AS events,
+       count(DISTINCT anonymous_id) AS visitors, count(DISTINCT customer_id) AS customers
+FROM ({DEDUPLICATED_TOUCHPOINTS_SQL}) GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, channel, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_events,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) < 0) AS skewed_events,
+       CAST(trunc(max(epoch_us(received_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM ({DEDUPLICATED_TOUCHPOINTS_SQL}) GROUP BY 1, 2
+"""
+
+CONVERSION_FUNNEL_SQL = _SESSION_EVENTS_SQL + """
+, s AS (
+  SELECT anonymous_id, sn, min(event_time) AS session_start,
+         max(CASE WHEN event_name = 'product_view' THEN 1 ELSE 0 END) AS pv,
+         max(CASE WHEN event_name = 'add_to_cart' THEN 1 ELSE 0 END) AS ac,
+         max(CASE WHEN event_name = 'checkout' THEN 1 ELSE 0 END) AS co,
+         max(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) AS pu
+  FROM n GROUP BY anonymous_id, sn)
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions, sum(pv) AS with_product_view,
+       sum(ac) AS with_cart, sum(co) AS with_checkout, sum(pu) AS with_purchase
+FROM s GROUP BY 1
+"""
+
+CUSTOMER_ENGAGEMENT_DAILY_SQL = f"""
+WITH e AS ({DEDUPLICATED_TOUCHPOINTS_SQL}),
+s AS ({SESSIONS_SQL}),
+d AS (
+  SELECT customer_id, CAST(event_time AS DATE) AS day, count(*) AS events,
+         list_sort(list_distinct(list(channel))) AS channels,
+         sum(CASE WHEN event_name = 'add_to_cart' THEN value END) AS cart_value
+  FROM e WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+ss AS (SELECT customer_id, CAST(session_start AS DATE) AS day, count(*) AS sessions
+       FROM s WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT d.customer_id, d.day, d.events, coalesce(ss.sessions, 0) AS sessions, d.channels, d.cart_value
+FROM d LEFT JOIN ss ON d.customer_id = ss.customer_id AND d.day = ss.day
+"""
+
+PARSED_PROPERTIES_SQL = f"""
+WITH e AS ({DEDUPLICATED_TOUCHPOINTS_SQL}),
+v AS (SELECT touch_id, CASE WHEN json_valid(properties) THEN properties END AS j,
+             CASE WHEN properties IS NULL THEN NULL
+                  WHEN NOT json_valid(properties) THEN false
+                  ELSE json_type(CASE WHEN json_valid(properties) THEN properties END) = 'OBJECT' END AS props_valid
+      FROM e),
+w AS (SELECT touch_id, props_valid, CASE WHEN props_valid THEN j END AS o FROM v)
+SELECT touch_id, props_valid,
+       CASE WHEN json_type(o, '$.sku') = 'VARCHAR' THEN o->>'$.sku' END AS sku,
+       CASE WHEN json_type(o, '$.qty') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(o->>'$.qty' AS INTEGER) END AS qty,
+       CASE WHEN json_type(o, '$.q') = 'VARCHAR' THEN o->>'$.q' END AS search_query
+FROM w
+"""
+
+HOURLY_WINDOW_COUNTS_SQL = """
+SELECT date_trunc('hour', event_time) AS window_start, channel, count(DISTINCT touch_id) AS events
+FROM touchpoints GROUP BY 1, 2
+"""
