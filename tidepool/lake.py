@@ -105,7 +105,7 @@ class Lake:
         db = self.database(dataset, groups)
         if not self.spark.catalog.databaseExists(db):
             return []
-        return sorted(t.name for t in self.spark.catalog.listTables(db))
+        return sorted(t.name for t in self.spark.catalog.listTables(db) if not t.isTemporary)
 
     def read(self, dataset: str, table: str, groups: list[str] | None = None) -> DataFrame:
         return self.spark.table(self.name(dataset, table, groups))

@@ -50,7 +50,8 @@ def rfm_scores(summary: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
     base = (summary.where(F.col("completed_orders") >= 1)
             .withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
             .select("customer_id", floor_days_between("last_order_at", "_as_of").alias("recency_days"),
-                    F.col("completed_orders").alias("frequency"), F.col("revenue").alias("monetary")))
+                    F.col("completed_orders").alias("frequency"), F.col("revenue").alias("monetary"))
+            .checkpoint())  # three ranks and a count reuse it
     ranked = rank_by(base, "recency_days", "_r", ascending=False)
     ranked = rank_by(ranked, "frequency", "_f", ascending=True)
     ranked = rank_by(ranked, "monetary", "_m", ascending=True)
