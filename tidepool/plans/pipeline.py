@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tidepool import fs
 from tidepool.lake import Lake
@@ -102,11 +101,13 @@ def run(lake: Lake, pipe: Pipeline, raise_on_error: bool = True) -> list[tuple]:
             if step.output:
                 out = step.output
                 target = lake.name(out["dataset"], out["table"], out.get("groups"))
-                obs = Observation(f"rows_{len(report)}")
-                observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-                lake.write_table(observed, out["dataset"], out["table"], out.get("groups"), mode=step.mode,
+                # row counts come from the written files' footers, not a second pass over the data
+                before = (spark.table(target).count()
+                          if step.mode == "append" and lake.exists(out["dataset"], out["table"], out.get("groups"))
+                          else 0)
+                lake.write_table(df, out["dataset"], out["table"], out.get("groups"), mode=step.mode,
                                  zone=out.get("zone"), details=out.get("details"))
-                rows = int(obs.get["rows"])
+                rows = spark.table(target).count() - before
                 report.append((pipe.name, step.task, step.name, "table", target, rows, "ok", None))
             else:
                 df.createOrReplaceTempView(step.name)
