@@ -116,3 +116,26 @@ def test_ingest_directory_tree(spark, scratch, sf0001):
     assert lake.read("tpch", "nation").count() == 25
     assert lake.read("tpch", "region").count() == 5
     assert lake.read("tpch", "supplier").count() == given.read(spark, sf0001, "supplier").count()
+
+
+def test_parquet_parts_read_back_as_the_same_multiset(spark, scratch, sf0001):
+    purchases = given.read(spark, sf0001, "purchases")
+    export_parquet_parts(purchases.repartition(3), f"{scratch}/p", "purchases")
+    back = spark.read.parquet(f"{scratch}/p/purchases.*.parquet")
+    assert back.schema == purchases.schema
+    assert back.exceptAll(purchases).count() == 0 and purchases.exceptAll(back).count() == 0
+
+
+def test_describe_dataset_counts_rows_and_nulls(spark, scratch, sf0001):
+    from tidepool.plans.inventory import describe_dataset
+    lake = Lake(spark, scratch, catalog_prefix="tdesc")
+    for t in ("purchases", "churn_labels"):
+        register_table(lake, "d", t, given.table_path(sf0001, t))
+    got = {(r.table_name, r.column_name): r for r in describe_dataset(lake, "d").collect()}
+    for t in ("purchases", "churn_labels"):
+        df = given.read(spark, sf0001, t)
+        n = df.count()
+        for i, f in enumerate(df.schema.fields):
+            r = got[(t, f.name)]
+            assert (r.position, r.data_type, r.rows) == (i + 1, f.dataType.simpleString(), n)
+            assert r.nulls == df.where(F.col(f.name).isNull()).count()

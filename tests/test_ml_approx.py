@@ -78,3 +78,12 @@ def test_top_pages_bounds(spark, sf001, duck001):
         assert abs(est - exact[p]) <= 0.005 * n
     twentieth = sorted(exact.values(), reverse=True)[min(20, len(exact)) - 1]
     assert all(p in got for p, c in exact.items() if c > twentieth + 0.01 * n)
+
+
+def test_scored_churn_equals_held_out_predictions(spark, sf001):
+    held = {r.customer_id: r for r in models.train_churn_classifier_job(spark, sf001).collect()}
+    scored = {r.customer_id: r for r in models.score_churn_job(spark, sf001).collect()}
+    assert set(held) <= set(scored)
+    for k, r in held.items():
+        assert scored[k].predicted == r.predicted
+        assert math.isclose(scored[k].probability, r.probability, rel_tol=1e-9)
