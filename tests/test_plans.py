@@ -41,3 +41,32 @@ def test_scan_prunes_columns(spark, sf001):
     df = purchases.coupon_usage(purchases.current_purchases(given.read(spark, sf001, "purchases")))
     p = plan_of(df)
     assert "ReadSchema" in p or "FileScan" in p
+
+
+def test_row_ordinals_use_no_window_over_data_rows(spark, scratch):
+    import os
+    from tidepool.sources.parts import read_table_frame
+    os.makedirs(f"{scratch}/t")
+    for i in range(3):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.parquet(f"{scratch}/tmp{i}")
+        f = [x for x in os.listdir(f"{scratch}/tmp{i}") if x.endswith(".parquet")][0]
+        os.rename(f"{scratch}/tmp{i}/{f}", f"{scratch}/t/t.{i}.parquet")
+    df = read_table_frame(spark, f"{scratch}/t", "t")
+    p = plan_of(df)
+    # the only window runs over the per-part offsets, which are broadcast
+    assert "BroadcastExchange" in p
+    scan_side = p.split("BroadcastExchange")[0]
+    assert "Window" not in scan_side
+    assert sorted((r.ordinal, r.id) for r in df.collect()) == [(k, k) for k in range(30)]
+
+
+def test_catalog_dataset_listing(spark, scratch, sf0001):
+    from tidepool.plans.inventory import list_lake_datasets
+    lake = Lake(spark, scratch, user="ana", catalog_prefix="tlist")
+    lake.write_table(given.read(spark, sf0001, "region"), "shop_core", "region")
+    lake.write_table(given.read(spark, sf0001, "nation"), "shop_core", "nation")
+    lake.write_table(given.read(spark, sf0001, "region"), "crm", "region")
+    got = {r.dataset: r for r in list_lake_datasets(lake, "SHOP").collect()}
+    assert set(got) == {"shop_core"}
+    assert (got["shop_core"].groups_path, got["shop_core"].tables, got["shop_core"].rows) == ("users/ana", 2, 30)
+    assert got["shop_core"].bytes > 0

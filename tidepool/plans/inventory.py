@@ -45,3 +45,33 @@ def describe_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in CUSTOMER_LAKE_TABLES:
         register_table(lake, "customer_lake", t, given.table_path(tables_dir, t), zone="raw")
     return describe_dataset(lake, "customer_lake")
+
+
+def list_lake_datasets(lake: Lake, search: str = "") -> DataFrame:
+    """The lake's datasets whose names contain ``search`` (ignoring case; empty
+    matches all), with table, file, row and byte totals from one scan of each
+    table's file metadata."""
+    spark = lake.spark
+    prefix = f"{lake.catalog_prefix}__" if lake.catalog_prefix else ""
+    frames = []
+    for db in sorted(d.name for d in spark.catalog.listDatabases()):
+        if prefix and not db.startswith(prefix):
+            continue
+        segments = db[len(prefix):].split("__")
+        groups, dataset = segments[:-1], segments[-1]
+        if search.lower() not in dataset.lower():
+            continue
+        for t in spark.catalog.listTables(db):
+            if t.isTemporary:
+                continue
+            files = (spark.table(f"`{db}`.`{t.name}`")
+                     .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("size"))
+                     .groupBy("f", "size").agg(F.count(F.lit(1)).alias("rows")))
+            frames.append(files.select(F.lit("/".join(groups)).alias("groups_path"), F.lit(dataset).alias("dataset"),
+                                       F.lit(t.name).alias("table_name"), "f", "size", "rows"))
+    if not frames:
+        return spark.createDataFrame([], "groups_path STRING, dataset STRING, tables BIGINT, files BIGINT, "
+                                         "rows BIGINT, bytes BIGINT")
+    return union_all(frames).groupBy("groups_path", "dataset").agg(
+        F.countDistinct("table_name").alias("tables"), F.count(F.lit(1)).alias("files"),
+        F.sum("rows").cast("long").alias("rows"), F.sum("size").cast("long").alias("bytes"))

@@ -128,21 +128,28 @@ def profile_snapshot_diff(profiles: DataFrame) -> DataFrame:
 
 
 HISTORY_COLUMNS = ["source", "source_key", "version", "valid_from", "valid_to", "is_current"] + TRACKED
+HISTORY_SCHEMA = ("source STRING, source_key STRING, version INT, valid_from DATE, email STRING, phone STRING, "
+                  "city STRING, loyalty_tier STRING, marketing_opt_in BOOLEAN, is_current BOOLEAN, valid_to DATE")
 
 
-def merge_snapshot_into_history(history: DataFrame | None, snapshot_rows: DataFrame, snapshot_date) -> DataFrame:
-    """Type-2 merge of one extract into the history: close current versions
-    whose tracked values changed or whose record is absent, open versions for
-    changed, new and returning records."""
+def merge_snapshot_into_history(history: DataFrame | None, snapshot_rows: DataFrame, snapshot_date,
+                                closed_versions: DataFrame | None = None) -> DataFrame:
+    """Type-2 merge of one extract: returns the rows this merge writes --
+    the new current versions (``is_current``) and the versions it closes
+    (``valid_to`` = this snapshot).  ``history`` holds the current versions;
+    ``closed_versions`` (source, source_key, version) the closed ones, read
+    only to number the versions of records that come back."""
     snap = F.lit(snapshot_date).cast("date")
     reps = representative(snapshot_rows).select(*RECORD, *[F.col(c).alias(f"n_{c}") for c in TRACKED])
     if history is None:
         return reps.select(*RECORD, F.lit(1).alias("version"), snap.alias("valid_from"),
                            F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
                            *[F.col(f"n_{c}").alias(c) for c in TRACKED])
-    closed = history.where(~F.col("is_current"))
     current = history.where(F.col("is_current"))
-    last_version = history.groupBy(*RECORD).agg(F.max("version").alias("_maxv"))
+    versions = current.select(*RECORD, "version")
+    if closed_versions is not None:
+        versions = versions.unionByName(closed_versions.select(*RECORD, "version"))
+    last_version = versions.groupBy(*RECORD).agg(F.max("version").alias("_maxv"))
     j = (current.withColumn("_c", F.lit(1))
          .join(reps.withColumn("_s", F.lit(1)), RECORD, "full_outer")
          .join(last_version, RECORD, "left"))
@@ -157,7 +164,17 @@ def merge_snapshot_into_history(history: DataFrame | None, snapshot_rows: DataFr
         *RECORD, (F.coalesce(F.col("_maxv"), F.lit(0)) + 1).cast("int").alias("version"),
         snap.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
         *[F.col(f"n_{c}").alias(c) for c in TRACKED])
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(ended).unionByName(opened)
+    return kept.unionByName(ended).unionByName(opened)
+
+
+def write_history_merge(spark: SparkSession, path: str, merged: DataFrame) -> None:
+    """Write a merge's rows into the history folder, partitioned by
+    (is_current, valid_to): the current versions' partition and the
+    partition of versions closed at this snapshot are replaced, older closed
+    versions are never rewritten, and rerunning a merge rewrites the same
+    two partitions."""
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("is_current", "valid_to").parquet(path))
 
 
 # -- change feed -------------------------------------------------------------
@@ -275,16 +292,25 @@ def profile_snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def profile_scd2_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the extracts one by one, in snapshot order, into the history table."""
+    """Merge the extracts one by one, in snapshot order, into the history."""
     lake = Lake.for_job(spark, "scd2")
+    path = lake.path("history", "profile_history")
     profiles = _profiles(spark, tables_dir)
-    history = None
-    name = None
     for i, value in enumerate(snapshots.snapshot_values(profiles)):
-        merged = merge_snapshot_into_history(history, profiles.where(F.col("snapshot") == F.lit(value)), value)
-        name = lake.write_table(merged.checkpoint(), "crm", "profile_history", mode="overwrite", zone="derived")
-        history = spark.table(name)
-    return history.select(*HISTORY_COLUMNS)
+        extract = profiles.where(F.col("snapshot") == F.lit(value))
+        if i == 0:
+            merged = merge_snapshot_into_history(None, extract, value)
+        else:
+            stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+            merged = merge_snapshot_into_history(stored.where(F.col("is_current")), extract, value,
+                                                 stored.where(~F.col("is_current")).select(*RECORD, "version"))
+        write_history_merge(spark, path, merged)
+    name = lake.name("crm", "profile_history")
+    lake.ensure_database("crm")
+    spark.sql(f"CREATE TABLE {name} ({HISTORY_SCHEMA}) USING parquet PARTITIONED BY (is_current, valid_to) "
+              f"LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name).select(*HISTORY_COLUMNS)
 
 
 def apply_profile_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
