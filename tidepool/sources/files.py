@@ -196,9 +196,8 @@ def ingest_directory(lake: Lake, dataset: str, root: str, table_details: dict |
         parquets = [p for p in paths if p.lower().endswith(".parquet")]
         name = stem(entry)
         if csvs and not parquets:
-            df = read_csv_file(spark, f"{base}{entry}", None, null_value).select("*") if len(paths) == 1 \
-                else spark.read.options(**csv_options(null_value)).option("recursiveFileLookup", "true") \
-                .option("inferSchema", "true").option("pathGlobFilter", "*.csv").csv(f"{base}{entry}")
+            df = (spark.read.options(**csv_options(null_value)).option("recursiveFileLookup", "true")
+                  .option("inferSchema", "true").option("pathGlobFilter", "*.csv").csv(f"{base}{entry}"))
             kind = "csv"
         elif parquets and not csvs:
             df = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}{entry}")
