@@ -106,14 +106,17 @@ def test_ingest_directory_tree(spark, scratch, sf0001):
     given.read(spark, sf0001, "region").toPandas().to_csv(f"{root}/region.csv", index=False)
     nation = given.read(spark, sf0001, "nation").toPandas()
     nation.iloc[:10].to_csv(f"{root}/nation/a.csv", index=False)
-    nation.iloc[10:].to_csv(f"{root}/nation/more/b.csv", index=False)
+    nation.iloc[10:][["n_name", "n_regionkey", "n_nationkey"]].to_csv(f"{root}/nation/more/b.csv", index=False)
     given.read(spark, sf0001, "supplier").toPandas().to_parquet(f"{root}/supplier.parquet", index=False)
     with open(f"{root}/notes.txt", "w") as f:
         f.write("notes\n")
     lake = Lake(spark, f"{scratch}/lake", catalog_prefix="tdir")
     report = {r.entry: r for r in ingest_directory(lake, "tpch", root).collect()}
     assert report["notes.txt"].kind == "skipped"
-    assert lake.read("tpch", "nation").count() == 25
+    back = lake.read("tpch", "nation")
+    assert back.count() == 25
+    assert sorted(tuple(r) for r in back.select("n_nationkey", "n_name", "n_regionkey").collect()) == sorted(
+        tuple(r) for r in given.read(spark, sf0001, "nation").select("n_nationkey", "n_name", "n_regionkey").collect())
     assert lake.read("tpch", "region").count() == 5
     assert lake.read("tpch", "supplier").count() == given.read(spark, sf0001, "supplier").count()
 

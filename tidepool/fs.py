@@ -68,3 +68,20 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (with scheme), as Spark reports it."""
     fs, p = _path(spark, path)
     return fs.makeQualified(p).toString()
+
+
+def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
+    """The first line of a text file (at most ``limit`` bytes read), without
+    its line break or a leading byte-order mark."""
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        buf = bytearray()
+        while len(buf) < limit:
+            b = stream.read()
+            if b < 0 or b == 10:
+                break
+            buf.append(b)
+    finally:
+        stream.close()
+    return bytes(buf).decode("utf-8", errors="replace").rstrip("\r").lstrip("\ufeff")

@@ -177,6 +177,22 @@ def create_table(lake: Lake, dataset: str, table: str, source: dict, zone: str |
     return create_empty_table(lake, dataset, table, source["schema"], zone, details, groups)
 
 
+def read_csv_union(spark: SparkSession, paths: list[str], null_value: str | None = None) -> DataFrame:
+    """CSV files of one table, unioned by header name: files sharing a header
+    are read by one scan; columns appear in first-seen order."""
+    import csv as _csv
+    groups: dict[tuple, list[str]] = {}
+    for p in sorted(paths):
+        header = tuple(next(_csv.reader([fs.first_line(spark, p)]), []))
+        groups.setdefault(header, []).append(p)
+    frames = [spark.read.options(**csv_options(null_value)).option("inferSchema", "true").csv(group)
+              for group in groups.values()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def ingest_directory(lake: Lake, dataset: str, root: str, table_details: dict | None = None,
                      groups: list[str] | None = None, null_value: str | None = None) -> DataFrame:
     """Build a dataset from a directory tree: each top-level file or folder is
@@ -196,8 +212,7 @@ def ingest_directory(lake: Lake, dataset: str, root: str, table_details: dict |
         parquets = [p for p in paths if p.lower().endswith(".parquet")]
         name = stem(entry)
         if csvs and not parquets:
-            df = (spark.read.options(**csv_options(null_value)).option("recursiveFileLookup", "true")
-                  .option("inferSchema", "true").option("pathGlobFilter", "*.csv").csv(f"{base}{entry}"))
+            df = read_csv_union(spark, csvs, null_value)
             kind = "csv"
         elif parquets and not csvs:
             df = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}{entry}")
