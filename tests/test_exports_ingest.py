@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from hypothesis import given as hgiven, settings, strategies as st
 from pyspark.sql import functions as F
 
 from tidepool.lake import Lake
@@ -142,3 +143,14 @@ def test_describe_dataset_counts_rows_and_nulls(spark, scratch, sf0001):
             r = got[(t, f.name)]
             assert (r.position, r.data_type, r.rows) == (i + 1, f.dataType.simpleString(), n)
             assert r.nulls == df.where(F.col(f.name).isNull()).count()
+
+
+@settings(max_examples=6, deadline=None)
+@hgiven(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tü汉\\')), max_size=12)),
+                 min_size=1, max_size=8))
+def test_csv_round_trip_property(spark, tmp_path_factory, values):
+    folder = str(tmp_path_factory.mktemp("csv")) + "/out"
+    df = spark.createDataFrame(list(enumerate(values)), "id INT, v STRING")
+    export_csv(df, folder)
+    back = read_csv(spark, folder, df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(enumerate(values), key=lambda r: r[0])

@@ -49,17 +49,18 @@ class KeyedTable:
         """Merge ``updates`` (rows with the table's columns) into the table;
         returns the buckets rewritten."""
         checkpoint_dir(self.spark)
-        upd = first_per_key(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
+        upd = updates.withColumn(BUCKET, self.bucket_of())
         if self.exists():
             touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]  # at most `buckets` ids
             if not touched:
                 return []
             old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            merged = first_per_key(old.unionByName(upd, allowMissingColumns=True), self.keys, self.order)
+            candidates = old.unionByName(upd, allowMissingColumns=True)
         else:
-            merged = upd
+            candidates = upd
             touched = None
-        merged = merged.checkpoint(eager=True)
+        # one shuffle by key decides every key: stored row and updates together
+        merged = first_per_key(candidates, self.keys, self.order).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
         if touched is None:
