@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.lake import Lake
 from tidepool.ml.classifier import confusion_metrics, load_model, score, train_classifier
 from tidepool.plans import models, purchases, touchpoints
 from tidepool.sources import given
