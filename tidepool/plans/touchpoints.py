@@ -22,16 +22,20 @@ def dedup_touchpoints(touchpoints: DataFrame, with_deliveries: bool = True) -> D
     """One row per touch_id: its first delivery (smallest received_at), with
     the event name trimmed and lower-cased, and the number of deliveries.
 
-    Events are spread by touch_id, which is unique per event, so this single
-    shuffle is even whatever the spread of visitors or customers."""
-    by_id = Window.partitionBy("touch_id")
-    first = by_id.orderBy("received_at")
-    df = touchpoints.withColumn("_rn", F.row_number().over(first))
-    if with_deliveries:
-        df = df.withColumn("deliveries", F.count(F.lit(1)).over(by_id))
-    df = df.where("_rn = 1").drop("_rn").withColumn("event_name", norm_event_name("event_name"))
-    cols = EVENT_COLUMNS + (["deliveries"] if with_deliveries else [])
-    return df.select(*cols)
+    Both forms combine per key inside each task before the shuffle, so even an
+    id delivered very many times moves one row per task: without the count a
+    ``row_number() = 1`` window (which Spark limits per key map-side), with it
+    one aggregate taking the smallest (received_at, row) and the count.  Rows
+    equal in touch_id and received_at are copies, so the choice is exact."""
+    if not with_deliveries:
+        first = Window.partitionBy("touch_id").orderBy("received_at")
+        df = touchpoints.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+        return df.withColumn("event_name", norm_event_name("event_name")).select(*EVENT_COLUMNS)
+    rest = [c for c in EVENT_COLUMNS if c not in ("touch_id", "received_at")]
+    agg = touchpoints.groupBy("touch_id").agg(F.min(F.struct("received_at", *rest)).alias("_first"),
+                                              F.count(F.lit(1)).alias("deliveries"))
+    df = agg.select("touch_id", "_first.*", "deliveries")
+    return df.withColumn("event_name", norm_event_name("event_name")).select(*EVENT_COLUMNS, "deliveries")
 
 
 def sessionize_touchpoints(events: DataFrame, flags: dict | None = None) -> DataFrame:
