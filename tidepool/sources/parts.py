@@ -80,6 +80,15 @@ def list_parts(spark: SparkSession, folder: str, table: str | None = None) -> li
     return order_parts(paths)
 
 
+def part_schemas(spark: SparkSession, paths: list[str], threads: int = 16) -> list[StructType]:
+    """Footer schema of each part, read concurrently (metadata only)."""
+    from concurrent.futures import ThreadPoolExecutor
+    if len(paths) <= 1:
+        return [spark.read.parquet(p).schema for p in paths]
+    with ThreadPoolExecutor(max_workers=min(threads, len(paths))) as pool:
+        return list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+
+
 def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None = None,
                 with_file: bool = False) -> DataFrame:
     """UNION ALL BY NAME of the parts: duplicates kept, missing columns null,
@@ -89,8 +98,7 @@ def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None
             raise ValueError("no parts and no schema")
         return spark.createDataFrame([], schema)
     by_schema: dict[str, tuple[StructType, list[str]]] = {}
-    for p in paths:
-        s = spark.read.parquet(p).schema
+    for p, s in zip(paths, part_schemas(spark, paths)):
         by_schema.setdefault(s.json(), (s, []))[1].append(p)
     target = merged_schema([s for s, _ in by_schema.values()])
     frames = []
