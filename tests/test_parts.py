@@ -75,3 +75,19 @@ def test_union_and_ordinal_match_pandas_concat(spark, tmp_path_factory, parts):
     assert list(got["v"]) == list(want["v"])
     if "w" in want:
         assert [None if pd.isna(x) else x for x in got["w"]] == [None if pd.isna(x) else x for x in want["w"]]
+
+
+def test_pandas_parts_drop_the_index_and_keep_nanosecond_timestamps(spark, scratch):
+    folder = f"{scratch}/pd"
+    os.makedirs(folder)
+    a = pd.DataFrame({"v": [1, 2]}, index=pd.Index([10, 20]))
+    a["ts"] = pd.to_datetime(["2024-01-01 00:00:00.123456789", "2024-01-02 03:04:05.000000000"])
+    a.to_parquet(f"{folder}/t.0.parquet")
+    b = pd.DataFrame({"v": [3]})
+    b.to_parquet(f"{folder}/t.1.parquet", index=False)
+    df = read_table_frame(spark, folder, "t")
+    assert "__index_level_0__" not in df.columns
+    rows = sorted((r.ordinal, r.v, r.ts) for r in df.collect())
+    import datetime as dt
+    assert rows == [(0, 1, dt.datetime(2024, 1, 1, 0, 0, 0, 123456)), (1, 2, dt.datetime(2024, 1, 2, 3, 4, 5)),
+                    (2, 3, None)]

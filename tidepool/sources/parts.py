@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-                               LongType, ShortType, StringType, StructField, StructType)
+                               LongType, ShortType, StringType, StructField, StructType, TimestampNTZType)
 
 from tidepool import fs
 
@@ -80,6 +80,21 @@ def list_parts(spark: SparkSession, folder: str, table: str | None = None) -> li
     return order_parts(paths)
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def nanosecond_columns(path: str) -> list[str]:
+    """Columns stored as nanosecond timestamps (as pandas writes them), read
+    from the file footer; empty when the footer cannot be read here."""
+    try:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        schema = pq.read_schema(path.replace("file:", "", 1) if path.startswith("file:") else path)
+    except Exception:
+        return []
+    return [f.name for f in schema if pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
+
+
 def part_schemas(spark: SparkSession, paths: list[str], threads: int = 16) -> list[StructType]:
     """Footer schema of each part, read concurrently (metadata only)."""
     from concurrent.futures import ThreadPoolExecutor
@@ -97,13 +112,28 @@ def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None
         if schema is None:
             raise ValueError("no parts and no schema")
         return spark.createDataFrame([], schema)
+    nanos = {p: nanosecond_columns(p) for p in paths}
+    if any(nanos.values()) and spark.conf.get(NANOS_AS_LONG, "false") != "true":
+        # Spark refuses nanosecond timestamps unless they are read as longs;
+        # the longs are turned back into timestamps below
+        spark.conf.set(NANOS_AS_LONG, "true")
     by_schema: dict[str, tuple[StructType, list[str]]] = {}
     for p, s in zip(paths, part_schemas(spark, paths)):
-        by_schema.setdefault(s.json(), (s, []))[1].append(p)
+        if nanos[p]:
+            s = StructType([StructField(f.name, TimestampNTZType(), True) if f.name in nanos[p] else f
+                            for f in s.fields])
+        key = s.json() + "|" + ",".join(nanos[p])
+        by_schema.setdefault(key, (s, []))[1].append(p)
     target = merged_schema([s for s, _ in by_schema.values()])
     frames = []
     for s, group in by_schema.values():
-        df = spark.read.schema(s).parquet(*group)
+        ns = nanos[group[0]]
+        if ns:
+            df = spark.read.parquet(*group)
+            df = df.select(*[F.expr(f"timestampadd(MICROSECOND, `{c}` div 1000, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+                             .alias(c) if c in ns else F.col(f"`{c}`") for c in df.columns])
+        else:
+            df = spark.read.schema(s).parquet(*group)
         extra = []
         if with_file:
             extra = [F.col("_metadata.file_path").alias("_file"),
