@@ -69,6 +69,11 @@ def floor_days_between(start, end) -> Column:
     return F.floor(micros_between(start, end) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def epoch_day(c) -> Column:
+    """Days since 1970-01-01 of a TIMESTAMP_NTZ (a partition number)."""
+    return F.floor(epoch_micros(c) / F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def day_of(c) -> Column:
     return F.to_date(col(c))
 

@@ -1,6 +1,7 @@
 """Keyed upserts into plain Parquet tables.
 
-A keyed table holds one row per key.  Rows are hash-bucketed by key into
+A keyed table holds one row per key.  Rows are hash-bucketed by key (or put
+in a partition derived from the row, such as its event day) into
 ``_bucket=<n>`` partitions; a merge reads only the buckets its updates touch,
 keeps the winning row per key (the first by ``order``), and rewrites just
 those buckets with dynamic partition overwrite.  Deletes are kept as
@@ -30,16 +31,23 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[Column],
-                 buckets: int = 16, deleted: str | None = None, bucket_by: list[str] | None = None):
+                 buckets: int = 16, deleted: str | None = None, bucket_by: list[str] | None = None,
+                 bucket_expr: Column | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.bucket_by = list(bucket_by or keys)
+        self.bucket_expr = bucket_expr
         self.order = list(order)
         self.buckets = buckets
         self.deleted = deleted
 
     def bucket_of(self) -> Column:
+        """The partition of a row: a hash bucket of the key, or ``bucket_expr``
+        (which must give every row of one key the same value), such as the day
+        of an event time, so that a batch rewrites only the days it touches."""
+        if self.bucket_expr is not None:
+            return self.bucket_expr.cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
