@@ -154,3 +154,16 @@ def test_csv_round_trip_property(spark, tmp_path_factory, values):
     export_csv(df, folder)
     back = read_csv(spark, folder, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(enumerate(values), key=lambda r: r[0])
+
+
+def test_create_table_dry_run_writes_nothing(spark, scratch, sf0001):
+    from tidepool.sources.files import create_table_dry_run
+    lake = Lake(spark, f"{scratch}/lake", catalog_prefix="tdry")
+    path = given.table_path(sf0001, "churn_labels")
+    rep = {r.column_name: r for r in create_table_dry_run(lake, {"storage_path": path}).collect()}
+    assert rep["churned"].rows == given.read(spark, sf0001, "churn_labels").count()
+    assert lake.tables("requests") == []
+    lines = given.read(spark, sf0001, "landed_files")
+    rep = {r.column_name: r for r in create_table_dry_run(lake, {"local_path": "upload_000/tiers.csv"}, lines,
+                                                          "tier STRING, min_points INT, label STRING").collect()}
+    assert rep["tier"].rows == 4 and rep["tier"].malformed == 0

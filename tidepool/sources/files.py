@@ -148,6 +148,34 @@ def source_kind(source: dict) -> str:
     return "invalid"
 
 
+def create_table_dry_run(lake: Lake, source: dict, uploads: DataFrame | None = None,
+                         upload_schema: str | None = None) -> DataFrame:
+    """What :func:`create_table` would load, writing no files and no catalog
+    entry: one row per column with its type, rows, nulls and malformed rows."""
+    from tidepool.plans.inventory import describe_frame
+    kind = source_kind(source)
+    spark = lake.spark
+    if kind == "invalid":
+        raise ValueError(f"invalid table source {sorted(source)}")
+    if kind == "local_path" and uploads is not None:
+        from tidepool.plans.uploads import dry_run_report
+        lines = uploads.where(F.col("file_path") == source["local_path"])
+        rep = dry_run_report(lines, upload_schema or source.get("schema"))
+        return rep.select("column_name", F.lower("column_type").alias("data_type"), F.col("records").alias("rows"),
+                          "nulls", "malformed")
+    if kind == "local_path":
+        return ingest_dry_run(spark, source["local_path"], source["schema"])
+    if kind == "storage_path":
+        df = spark.read.parquet(source.get("storage_path") or source["s3_path"])
+    elif kind == "clone":
+        df = lake.read(*source["clone"])
+    else:
+        schema = StructType.fromDDL(source["schema"]) if isinstance(source["schema"], str) else source["schema"]
+        df = spark.createDataFrame([], schema)
+    return describe_frame(df, "").select("column_name", "data_type", "rows", "nulls",
+                                         F.lit(0).cast("long").alias("malformed"))
+
+
 def create_table(lake: Lake, dataset: str, table: str, source: dict, zone: str | None = None,
                  details: dict | None = None, groups: list[str] | None = None,
                  uploads: DataFrame | None = None, upload_schema: str | None = None) -> str:
