@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.profiles import STATE_COLUMNS, change_state_table, fold_changes
+from tidepool.streaming.touchpoints import start_query
 
 
 def start_apply_changes(stream: DataFrame, state_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Each micro-batch is folded per record and merged into the state table
     (update, insert, delete as tombstone).  A change never overwrites a
     state set by a change with a greater seq, and replaying a batch changes
@@ -19,9 +20,8 @@ def start_apply_changes(stream: DataFrame, state_path: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         state.merge(fold_changes(batch))
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_query(stream.sparkSession, stream.writeStream.foreachBatch(merge), checkpoint, available_now,
+                       state_partitions)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
