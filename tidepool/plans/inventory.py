@@ -75,3 +75,14 @@ def list_lake_datasets(lake: Lake, search: str = "") -> DataFrame:
     return union_all(frames).groupBy("groups_path", "dataset").agg(
         F.countDistinct("table_name").alias("tables"), F.count(F.lit(1)).alias("files"),
         F.sum("rows").cast("long").alias("rows"), F.sum("size").cast("long").alias("bytes"))
+
+
+def catalog_dataset_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the delivered customer-lake tables in place (nothing copied),
+    split over two datasets, and list the lake's datasets from the catalog
+    with table, file, row and byte totals."""
+    lake = Lake.for_job(spark, "catalog-totals")
+    for t in CUSTOMER_LAKE_TABLES:
+        dataset = "shop_events" if t in ("touchpoints", "purchases") else "customer_lake"
+        register_table(lake, dataset, t, given.table_path(tables_dir, t), zone="raw")
+    return list_lake_datasets(lake)
