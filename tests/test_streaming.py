@@ -59,3 +59,20 @@ def test_change_feed_never_goes_back_to_a_lower_seq(spark, scratch):
     got = [(r.source_key, r.email, r.last_seq) for r in changes.read_state(spark, state).collect()]
     assert got == [("k2", "b", 5)]
     assert fold_changes(spark.read.parquet(src)).where("NOT deleted").count() == 1
+
+
+def test_incremental_runs_resume_after_an_uncommitted_run(spark, scratch):
+    from tidepool.plans import incremental
+    rows = [ev(1, "a", 0), ev(2, "a", 10), ev(2, "a", 10, 14), ev(3, "b", 300), ev(4, "b", 100, 600)]
+    source = spark.createDataFrame(rows, SCHEMA)
+    target, runs = f"{scratch}/events", f"{scratch}/runs"
+    cut = T0 + dt.timedelta(minutes=200)
+    incremental.incremental_run(spark, source, target, runs, cut)
+    after, last = incremental.last_mark(spark, runs)
+    assert (after, last) == (cut, 1)
+    incremental.load_range(spark, source, target, after, None)  # stopped before its commit
+    incremental.incremental_run(spark, source, target, runs, None)
+    got = sorted((r.touch_id, r.received_at, r.event_name) for r in incremental.read_events(spark, target).collect())
+    assert got == [(1, T0, "page_view"), (2, T0 + dt.timedelta(minutes=10), "page_view"),
+                   (3, T0 + dt.timedelta(minutes=300), "page_view"), (4, T0 + dt.timedelta(minutes=600), "page_view")]
+    assert incremental.last_mark(spark, runs)[1] == 2
