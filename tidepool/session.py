@@ -3,10 +3,11 @@ work folder that jobs write their tables and checkpoints into."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,8 +40,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; where nothing is set (a
-    local test run) a fresh temporary folder is created and set.
+    A cluster names it in ``spark.checkpoint.dir``.  Where nothing is set, a
+    local run gets a fresh temporary folder; a cluster gets an error, because
+    every machine would write to a disk of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="tidepool-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -57,3 +61,14 @@ def work_root(spark: SparkSession, label: str = "job") -> str:
     """A new, unique folder for one job run below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tidepool-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str = "step") -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps then read finished files instead of repeating the work, also
+    after an executor is lost, and Spark knows the size of what it joins.
+    """
+    path = work_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
