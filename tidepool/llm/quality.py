@@ -90,11 +90,15 @@ RULES = (
 )
 
 
-class _Lazy(dict):
-    """Measures as expressions over a text and its words, for rules that run alone."""
+def first_failed(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
+    """The name of the first rule that a document fails, or null."""
+    return F.coalesce(*[F.when(rule.failed(measures), F.lit(rule.name)) for rule in rules])
 
-    def __init__(self, text: Column, words: Column):
-        super().__init__({name: measure(text, words) for name, measure in MEASURES.items()})
+
+def rejected_by(text: Column, rules: Sequence[Rule]) -> Column:
+    """The first of ``rules`` that a text fails, or null; measures are taken only as rules need them."""
+    return _let(words(text), lambda found: first_failed(
+        rules, {name: measure(text, found) for name, measure in MEASURES.items()}))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -110,10 +114,9 @@ def cascade_order(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     """``rules`` by rejections per second, highest first, on about ``sample_rows`` documents."""
     share = min(1.0, sample_rows / max(1, docs.count()))
     sample = written(docs.select(F.col(text).alias("text")).sample(share, seed).coalesce(1), "quality-sample")
-    rows = sample.select("text", words(F.col("text")).alias("words"))
 
     def gain(rule: Rule) -> float:
-        count = rows.select(F.count_if(rule.failed(_Lazy(F.col("text"), F.col("words")))))
+        count = sample.select(F.count(rejected_by(F.col("text"), [rule])))
         count.first()  # the first run also compiles the code
         start = time.perf_counter()
         return count.first()[0] / (time.perf_counter() - start)
@@ -121,17 +124,9 @@ def cascade_order(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     return sorted(rules, key=gain, reverse=True)
 
 
-def first_failed(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
-    """The name of the first rule that a document fails, or null."""
-    return F.coalesce(*[F.when(rule.failed(measures), F.lit(rule.name)) for rule in rules])
-
-
 def accepted(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all ``rules``, which run as a cascade in the best order."""
-    order = cascade_order(docs, rules, text)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col(text).alias("text"), words(F.col(text)).alias("words"))
-    return rows.where(first_failed(order, _Lazy(F.col("text"), F.col("words"))).isNull()).select("row.*")
+    return docs.where(rejected_by(F.col(text), cascade_order(docs, rules, text)).isNull())
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
