@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -31,20 +32,38 @@ SEQUENCE = 2048
 BATCH = 256  # sequences in a record batch; every batch of a file but the last is full
 CACHED_WORDS = 1 << 20
 END_ID = 1
+PUNCTUATION = "!#$%&()*+,-./:;=?@[]^_{|}~"  # no quote, which begins tokens such as 's
 
 
 class WordIds(dict):
     """Token ids of words as bytes, each word encoded once and kept up to a fixed number.
 
-    For tokenizers that drop white space, where no token spans two words."""
+    For tokenizers that drop white space, where no token spans two words.  Where the
+    tokenizer also lower-cases and parts letters from punctuation, "Word." is looked
+    up as "word" and "."."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        ids = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("A.", "a", ".")]
+        self.splits = ids[0] == ids[1] + ids[2]
+
+    def _parts(self, word: str) -> list[str]:
+        """Words that give the same ids together, or the word alone."""
+        core = word.rstrip(PUNCTUATION)
+        low = core.lower()
+        if not self.splits or not core or not low.isalpha() or "Σ" in core or (core, low) == (word, word) or not (
+                is_normalized("NFC", core) and is_normalized("NFC", low)):
+            return [word]
+        return [low, word[len(core):]]
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        parts = self._parts(word)
+        if len(parts) > 1:
+            ids = b"".join(self[part] for part in parts)
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
