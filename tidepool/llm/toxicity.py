@@ -135,7 +135,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     counted = sample.select("toxic", F.explode(F.pandas_udf(all_terms, "array<string>")("text")).alias("term")).groupBy(
         "term").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits")).where("n >= 8")
     excess = (F.col("hits") - prior * F.col("n")) / F.sqrt(F.col("n"))
-    telling = counted.orderBy(excess.desc(), "term").limit(terms).toPandas()
+    # four standard deviations more often in toxic documents than by chance
+    telling = counted.where(excess >= 4 * (prior * (1 - prior)) ** 0.5).orderBy(
+        excess.desc(), "term").limit(terms).toPandas()
 
     precise = telling[(telling["hits"] >= 8) & (telling["hits"] >= 0.9 * telling["n"])]["term"]
     voting = list(dict.fromkeys([*lexicon, *precise[:voters]]))
