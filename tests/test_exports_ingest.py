@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from tidepool.sinks.jdbc import publish_jdbc, read_jdbc
 from tidepool.sources.files import (clone_table, create_table, ingest_dry_run, ingest_directory, ingest_file,
                                     register_table, source_kind)
 from tidepool.sources import given
+from tidepool.sources.snapshots import stored_as_of
 
 # made-up awkward text: empty, null, padded, quoted, multi-line, leading zeros
 AWKWARD = [(1, ""), (2, None), (3, "  padded  "), (4, 'say "hi", ok'), (5, "two\nlines\r\nand CR"), (6, "007"),
@@ -167,3 +169,42 @@ def test_create_table_dry_run_writes_nothing(spark, scratch, sf0001):
     rep = {r.column_name: r for r in create_table_dry_run(lake, {"local_path": "upload_000/tiers.csv"}, lines,
                                                           "tier STRING, min_points INT, label STRING").collect()}
     assert rep["tier"].rows == 4 and rep["tier"].malformed == 0
+
+
+def test_clone_keeps_properties_with_quotes_and_backslashes(spark, scratch):
+    lake = Lake.for_job(spark, "clone-properties")
+    note = {"note": 'say "hi" \\ it\'s'}
+    lake.write_table(spark.range(2), "d", "t", details=note)
+    clone_table(lake, ("d", "t"), ("d", "copy"))
+    assert json.loads(lake.properties("d", "copy")["details"]) == note
+
+
+def test_export_resumes_after_a_stop_and_leaves_no_staging_folder(spark, scratch):
+    os.makedirs(f"{scratch}/out/_temporary/0")
+    assert export_csv(spark.range(3), f"{scratch}/out")
+    assert not export_csv(spark.range(3), f"{scratch}/out")
+    assert read_csv(spark, f"{scratch}/out", "id LONG").count() == 3
+    assert export_csv(spark.range(3), f"{scratch}/one.csv", single_file=True)
+    assert [f for f in os.listdir(scratch) if f.endswith(".parts")] == []
+
+
+def test_folder_of_csv_files_with_numbers_and_words_in_one_column(spark, scratch):
+    os.makedirs(f"{scratch}/up/codes")
+    for name, code in (("a", "007"), ("b", "seven")):
+        with open(f"{scratch}/up/codes/{name}.csv", "w") as f:
+            f.write(f"code,{name}\n{code},1\n")
+    lake = Lake.for_job(spark, "mixed-types")
+    ingest_directory(lake, "d", f"{scratch}/up")
+    assert sorted(r.code for r in lake.read("d", "codes").collect()) == ["007", "seven"]
+
+
+def test_only_the_chosen_snapshot_is_opened(spark, scratch):
+    lake = Lake.for_job(spark, "one-snapshot")
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-08"), (3, "2024-01-15")], "v INT, snapshot STRING")
+    lake.write_table(rows.withColumn("snapshot", F.col("snapshot").cast("date")), "d", "t", partition_by=["snapshot"])
+    for when, v in ((None, 3), ("2024-01-10", 2)):
+        df = stored_as_of(lake, "d", "t", when)
+        assert [r.v for r in df.collect()] == [v]
+        assert len(df.inputFiles()) == 1 and "Subquery" not in df._jdf.queryExecution().executedPlan().toString()
+        assert df.select(F.input_file_name()).distinct().count() == 1
+    assert stored_as_of(lake, "d", "t", "2023-12-31").count() == 0

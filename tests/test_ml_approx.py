@@ -86,3 +86,18 @@ def test_scored_churn_equals_held_out_predictions(spark, sf001):
     for k, r in held.items():
         assert scored[k].predicted == r.predicted
         assert math.isclose(scored[k].probability, r.probability, rel_tol=1e-9)
+
+
+def test_feature_without_any_training_value_is_no_obstacle(spark, scratch):
+    rows = spark.range(60).select("id", (F.col("id") % 2).cast("int").alias("y"), (F.col("id") % 2 * 4.0).alias("a"),
+                                  F.when(F.col("id") % 5 == 0, 1.0).alias("never"))
+    _, held = train_classifier(rows, "m", f"{scratch}/models", label="y", key="id", reg_param=0.01)
+    assert held.count() == 12 and held.where("predicted = y").count() == 12
+
+
+def test_json_members_of_other_types_count_as_absent(spark):
+    rows = [(1, '{"sku":5,"qty":"2","q":"a"}'), (2, '{"sku":"A"} x'), (3, '{"sku":"A","qty":3}'), (4, "[1]"), (5, None)]
+    got = touchpoints.parse_touch_properties(spark.createDataFrame(rows, "touch_id INT, properties STRING")).collect()
+    assert [tuple(r)[1:] for r in sorted(got)] == [
+        (True, None, None, "a"), (False, None, None, None), (True, "A", 3, None), (False, None, None, None),
+        (None, None, None, None)]

@@ -5,7 +5,7 @@ import random
 
 import pandas as pd
 
-from tidepool.operators.components import connected_components
+from tidepool.operators.components import connected_components, star_links
 from tidepool.operators.keyed import KeyedTable
 from tidepool.operators.prefix import blocked_scan
 from tidepool.operators.ranking import rank_by, running_total
@@ -125,3 +125,17 @@ def test_keyed_merge_is_idempotent_and_keeps_tombstones(spark, scratch):
     table.merge(spark.createDataFrame([("b", 1, "y", False), ("a", 3, "z", False)], schema))
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, "z")]
     assert table.read(include_deleted=True).count() == 2
+
+
+def test_long_chain_resolves_in_few_rounds(spark):
+    ids = list(range(1000))
+    random.Random(2).shuffle(ids)
+    chain = [(max(a, b), min(a, b)) for a, b in zip(ids, ids[1:])]
+    links, rounds = star_links(spark.createDataFrame(chain, "high BIGINT, low BIGINT"))
+    assert rounds <= 20
+    assert {(r.high, r.low) for r in links.collect()} == {(i, 0) for i in range(1, 1000)}
+
+
+def test_key_shared_by_many_records_joins_them_all(spark):
+    df = spark.createDataFrame([(f"n{i:04d}", "shared") for i in range(3000)] + [("a", None)], "node STRING, key STRING")
+    assert {r.component for r in connected_components(df).collect()} == {"n0000"}

@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -91,3 +92,20 @@ def test_pandas_parts_drop_the_index_and_keep_nanosecond_timestamps(spark, scrat
     import datetime as dt
     assert rows == [(0, 1, dt.datetime(2024, 1, 1, 0, 0, 0, 123456)), (1, 2, dt.datetime(2024, 1, 2, 3, 4, 5)),
                     (2, 3, None)]
+
+
+def test_folder_with_a_space_keeps_its_rows(spark, scratch):
+    for i in range(2):
+        src = _write(spark, f"{scratch}/w{i}", [(i,), (i + 10,)], "v INT")
+        os.makedirs(f"{scratch}/my parts", exist_ok=True)
+        os.rename(src, f"{scratch}/my parts/t.{i}.parquet")
+    rows = read_table_frame(spark, f"{scratch}/my parts", "t").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 0), (1, 10), (2, 1), (3, 11)]
+
+
+def test_decimals_widen_to_one_that_holds_both(spark, scratch):
+    p0 = _write(spark, f"{scratch}/p0", [(Decimal("12345678.9"),)], "v DECIMAL(9,1)")
+    p1 = _write(spark, f"{scratch}/p1", [(Decimal("0.0001"),)], "v DECIMAL(5,4)")
+    df = union_parts(spark, [p0, p1])
+    assert df.schema["v"].dataType.simpleString() == "decimal(12,4)"
+    assert sorted(r.v for r in df.collect()) == [Decimal("0.0001"), Decimal("12345678.9000")]

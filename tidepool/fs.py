@@ -64,12 +64,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (with scheme), as Spark reports it."""
     fs, p = _path(spark, path)
     return fs.makeQualified(p).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The escaped form of ``path`` that Spark's ``_metadata.file_path`` has."""
+    fs, p = _path(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
     """The first line of a text file (at most ``limit`` bytes read), without
     its line break or a leading byte-order mark."""

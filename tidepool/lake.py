@@ -119,7 +119,7 @@ class Lake:
             props["details"] = json.dumps(details, sort_keys=True, default=str)
         if not props:
             return
-        body = ", ".join(f"'{k}' = '{_sql_str(v)}'" for k, v in props.items())
+        body = ", ".join(f"'{k}' = '{sql_text(v)}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.name(dataset, table, groups)} SET TBLPROPERTIES ({body})")
 
     def properties(self, dataset: str, table: str, groups: list[str] | None = None) -> dict:
@@ -146,5 +146,5 @@ class Lake:
         return name
 
 
-def _sql_str(v: str) -> str:
+def sql_text(v: str) -> str:
     return str(v).replace("\\", "\\\\").replace("'", "\\'")

@@ -12,6 +12,7 @@ a JSON description under ``<models root>/<name>/``.
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -51,15 +52,20 @@ def _feature_kinds(df: DataFrame, features: list[str]) -> tuple[list[str], list[
 
 
 def build_pipeline(df: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                   max_iter: int = 100, reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
+                   max_iter: int = 100, reg_param: float = 0.0, elastic_net: float = 0.0,
+                   never_filled: Collection[str] = ()) -> Pipeline:
+    """Features in ``never_filled`` have no value to learn a median from: 0 stands in for theirs."""
     casts = ", ".join([f"CAST(`{c}` AS DOUBLE) AS `_num_{c}`" for c in numeric] +
                       [f"CAST(`{c}` IS NULL AS DOUBLE) AS `_isnull_{c}`" for c in numeric] +
+                      [f"COALESCE(CAST(`{c}` AS DOUBLE), 0D) AS `_fill_{c}`" for c in never_filled] +
                       [f"CAST(`{c}` AS STRING) AS `_cat_{c}`" for c in categorical])
     stages = [SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")] if casts else []
     vec_inputs = []
     if numeric:
-        stages.append(Imputer(strategy="median", inputCols=[f"_num_{c}" for c in numeric],
-                              outputCols=[f"_fill_{c}" for c in numeric]))
+        known = [c for c in numeric if c not in never_filled]
+        if known:
+            stages.append(Imputer(strategy="median", inputCols=[f"_num_{c}" for c in known],
+                                  outputCols=[f"_fill_{c}" for c in known]))
         vec_inputs += [f"_fill_{c}" for c in numeric] + [f"_isnull_{c}" for c in numeric]
     for c in categorical:
         stages.append(StringIndexer(inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep"))
@@ -88,7 +94,9 @@ def train_classifier(df: DataFrame, name: str, models_root: str, label: str, key
     held = holdout if holdout is not None else (F.col(key) % 5 == 0)
     train = data.where(~held)
     test = data.where(held)
-    model = build_pipeline(data, label, numeric, categorical, max_iter, reg_param, elastic_net).fit(train)
+    filled = train.select(*[F.count(F.col(f"`{c}`")).alias(c) for c in numeric]).first() if numeric else {}
+    model = build_pipeline(data, label, numeric, categorical, max_iter, reg_param, elastic_net,
+                           [c for c in numeric if not filled[c]]).fit(train)
     path = f"{models_root.rstrip('/')}/{name}"
     model.write().overwrite().save(f"{path}/model")
     meta = {"name": name, "model_type": model_type, "label": label, "label_type": label_type, "key": key,

@@ -234,13 +234,13 @@ PROFILE_COLUMNS = ["record_id", "snapshot", "source", "source_key", "customer_id
 
 
 def latest_snapshot_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _stored_profiles(spark, tables_dir, "latest-profiles")
-    return snapshots.latest(table).select(*PROFILE_COLUMNS)
+    lake, _ = _stored_profiles(spark, tables_dir, "latest-profiles")
+    return snapshots.stored_as_of(lake, "crm", "profiles").select(*PROFILE_COLUMNS)
 
 
 def profile_as_of_job(spark: SparkSession, tables_dir: str, when: str = "2024-02-01") -> DataFrame:
-    _, table = _stored_profiles(spark, tables_dir, "profiles-as-of")
-    return snapshots.as_of(table, when).select(*PROFILE_COLUMNS)
+    lake, _ = _stored_profiles(spark, tables_dir, "profiles-as-of")
+    return snapshots.stored_as_of(lake, "crm", "profiles", when).select(*PROFILE_COLUMNS)
 
 
 def write_snapshot_partition_job(spark: SparkSession, tables_dir: str,

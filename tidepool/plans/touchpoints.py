@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import MICROS_PER_SECOND, day_of, micros_between, norm_event_name
@@ -75,21 +75,26 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
                  *[F.count(F.when(F.col(n), 1)).alias(n) for n in FUNNEL_STAGES]))
 
 
-PROPERTIES_SCHEMA = "sku STRING, qty INT, q STRING"
 
 
 def parse_touch_properties(events: DataFrame) -> DataFrame:
     """Product, quantity and search text from the JSON properties.  A value is
-    valid when it parses as a JSON object (json_object_keys is null for
-    anything else)."""
-    valid = F.when(F.col("properties").isNotNull(), F.json_object_keys("properties").isNotNull())
-    parsed = F.from_json("properties", PROPERTIES_SCHEMA)
-    return events.select(
-        "touch_id", valid.alias("props_valid"), parsed.alias("_p")).select(
-        "touch_id", "props_valid",
-        F.when(F.col("props_valid"), F.col("_p.sku")).alias("sku"),
-        F.when(F.col("props_valid"), F.col("_p.qty")).alias("qty"),
-        F.when(F.col("props_valid"), F.col("_p.q")).alias("search_query"))
+    valid when all of it is one JSON object; a member of another type than
+    expected counts as absent."""
+    # the parser takes text after a value; inside an array and inside an object such text breaks the JSON
+    inside = [F.try_parse_json(F.concat(F.lit(a), "properties", F.lit(b))) for a, b in (('{"p":', "}"), ("[", "]"))]
+    whole = F.when(inside[1].isNotNull(), F.try_variant_get(inside[0], "$.p", "variant"))
+    parsed = events.select("touch_id", "properties", whole.alias("p"))
+
+    def member(name: str, kind: str, json_kind: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get("p", f"$.{name}", "variant")) == json_kind
+        return F.when(found, F.try_variant_get("p", f"$.{name}", kind))
+
+    is_object = F.coalesce(F.schema_of_variant("p").startswith("OBJECT"), F.lit(False))
+    return parsed.select(
+        "touch_id", F.when(F.col("properties").isNotNull(), is_object).alias("props_valid"),
+        member("sku", "string", "STRING").alias("sku"), member("qty", "int", "BIGINT").alias("qty"),
+        member("q", "string", "STRING").alias("search_query"))
 
 
 def customer_engagement_daily(events: DataFrame, sessions: DataFrame) -> DataFrame:

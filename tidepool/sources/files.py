@@ -8,10 +8,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from tidepool import fs
-from tidepool.lake import Lake
+from tidepool.lake import Lake, quote, sql_text
+from tidepool.operators.keyed import union_all
 from tidepool.sinks.files import csv_options
 
 SPARK_PROPERTY_PREFIXES = ("spark.", "transient_lastDdlTime", "is_managed_location", "option.")
@@ -110,7 +111,7 @@ def clone_table(lake: Lake, src: tuple, dst: tuple, mode: str = "error") -> str:
     name = lake.write_table(df, dst[0], dst[1], dst[2] if len(dst) > 2 else None, mode=mode,
                             partition_by=parts or None)
     if props:
-        body = ", ".join(f"'{k}' = '{str(v).replace(chr(39), chr(92) + chr(39))}'" for k, v in props.items())
+        body = ", ".join(f"'{sql_text(k)}' = '{sql_text(v)}'" for k, v in props.items())
         lake.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
     return name
 
@@ -192,7 +193,7 @@ def create_table(lake: Lake, dataset: str, table: str, source: dict, zone: str |
         if uploads is not None:
             from tidepool.plans.uploads import upload_file
             return upload_file(lake, uploads, source["local_path"], dataset, table,
-                               upload_schema or source.get("schema"), zone, details)
+                               upload_schema or source.get("schema"), zone, details, groups=groups)
         return ingest_file(lake, source["local_path"], dataset, table, source.get("schema"), zone,
                            details, groups)
     if kind == "storage_path":
@@ -207,18 +208,26 @@ def create_table(lake: Lake, dataset: str, table: str, source: dict, zone: str |
 
 def read_csv_union(spark: SparkSession, paths: list[str], null_value: str | None = None) -> DataFrame:
     """CSV files of one table, unioned by header name: files sharing a header
-    are read by one scan; columns appear in first-seen order."""
+    are read by one scan; columns appear in first-seen order.  A column is
+    typed where all files agree on its type; it stays text where they don't,
+    or where a number has leading zeros, as codes do."""
     import csv as _csv
     groups: dict[tuple, list[str]] = {}
     for p in sorted(paths):
         header = tuple(next(_csv.reader([fs.first_line(spark, p)]), []))
         groups.setdefault(header, []).append(p)
-    frames = [spark.read.options(**csv_options(null_value)).option("inferSchema", "true").csv(group)
-              for group in groups.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    options = csv_options(null_value)
+    inferred = [spark.read.options(**options, inferSchema=True).csv(group).schema for group in groups.values()]
+    texts = union_all([spark.read.options(**options).csv(group) for group in groups.values()])
+    coded = texts.agg(*[F.max(F.col(quote(c)).rlike("^[+-]?0[0-9]")).alias(c) for c in texts.columns]).first()
+
+    def kind(column: str) -> DataType:
+        found, *others = {s[column].dataType for s in inferred if column in s.names}
+        return StringType() if others or isinstance(found, NumericType) and coded[column] else found
+
+    return union_all([spark.read.options(**options).schema(
+        StructType([StructField(c, kind(c)) for c in schema.names])).csv(group)
+        for schema, group in zip(inferred, groups.values())])
 
 
 def ingest_directory(lake: Lake, dataset: str, root: str, table_details: dict | None = None,

@@ -36,13 +36,16 @@ def order_parts(paths: list[str]) -> list[str]:
 
 def widen(a: DataType, b: DataType) -> DataType:
     """The type a union by name gives two types: integers widen to the wider
-    integer, integer with fractional gives double, a number with anything
+    integer, decimals to one that holds both, integer with fractional gives double, a number with anything
     else gives string."""
     if a == b:
         return a
     if isinstance(a, INTEGRAL) and isinstance(b, INTEGRAL):
         order = [ByteType, ShortType, IntegerType, LongType]
         return max((a, b), key=lambda t: [order.index(type(t))][0])
+    if isinstance(a, DecimalType) and isinstance(b, DecimalType):
+        scale = max(a.scale, b.scale)
+        return DecimalType(min(38, scale + max(a.precision - a.scale, b.precision - b.scale)), scale)
     if isinstance(a, INTEGRAL + FRACTIONAL) and isinstance(b, INTEGRAL + FRACTIONAL):
         return DoubleType()
     return StringType()
@@ -148,15 +151,14 @@ def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None
 def with_row_ordinal(spark: SparkSession, paths: list[str], df: DataFrame, out: str = "ordinal") -> DataFrame:
     """Number rows 0..n-1 in part order, then row order within each part.
     ``df`` must carry ``_file`` and ``_row_index`` (see :func:`union_parts`)."""
-    order = {fs.qualify(spark, p): i for i, p in enumerate(order_parts(paths))}
+    order = {fs.uri(spark, p): i for i, p in enumerate(order_parts(paths))}
     rank = spark.createDataFrame(list(order.items()), "_file STRING, _part INT")
     counts = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = (rank.join(counts, "_file", "left").fillna(0, ["_rows"])
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(
                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .select("_file", "_offset"))
-    # one row per part file: a small table, broadcast to the scans
-    ordered = df.join(F.broadcast(offsets), "_file")
+    ordered = df.join(offsets, "_file")
     cols = [c for c in df.columns if c not in ("_file", "_row_index")]
     return ordered.select((F.col("_offset") + F.col("_row_index")).cast("long").alias(out), *cols)
 

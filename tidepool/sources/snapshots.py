@@ -27,6 +27,18 @@ def as_of(df: DataFrame, when: str, snapshot: str = "snapshot") -> DataFrame:
     return df.where((F.col(snapshot) <= cutoff) & (F.col(snapshot) == chosen))
 
 
+def stored_as_of(lake: Lake, dataset: str, table: str, when: str | None = None,
+                 groups: list[str] | None = None, snapshot: str = "snapshot") -> DataFrame:
+    """The latest snapshot of a table partitioned by ``snapshot``, or that on or before
+    ``when``.  The catalog lists the snapshots, so only the chosen one's files are opened."""
+    name = lake.name(dataset, table, groups)
+    listed = lake.spark.sql(f"SHOW PARTITIONS {name}").select(
+        F.split_part("partition", F.lit("="), F.lit(2)).alias("at"))
+    chosen = (listed.where(F.col("at") <= when) if when else listed).agg(F.max("at")).first()[0]
+    df = lake.spark.table(name)
+    return df.where(F.col(snapshot) == F.lit(chosen).cast(df.schema[snapshot].dataType))
+
+
 def write_extract(lake: Lake, df: DataFrame, dataset: str, table: str, snapshot: str = "snapshot",
                   groups: list[str] | None = None, zone: str | None = None) -> str:
     """Write rows (of one or more snapshots) into a snapshot-partitioned table,
