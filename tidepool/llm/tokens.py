@@ -14,6 +14,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -45,25 +46,18 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         ids = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("A.", "a", ".")]
         self.splits = ids[0] == ids[1] + ids[2]
 
-    def _parts(self, word: str) -> list[str]:
-        """Words that give the same ids together, or the word alone."""
+    def __missing__(self, word: str) -> bytes:
         core = word.rstrip(PUNCTUATION)
         low = core.lower()
-        if not self.splits or not core or not low.isalpha() or "Σ" in core or (core, low) == (word, word) or not (
-                is_normalized("NFC", core) and is_normalized("NFC", low)):
-            return [word]
-        return [low, word[len(core):]]
-
-    def __missing__(self, word: str) -> bytes:
-        parts = self._parts(word)
-        if len(parts) > 1:
-            ids = b"".join(self[part] for part in parts)
+        plain = core.isascii() or "Σ" not in core and is_normalized("NFC", core) and is_normalized("NFC", low)
+        if self.splits and plain and low != word and low.isalpha():
+            ids = self[low] + self[word[len(core):]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = array(self.dtype.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
