@@ -130,6 +130,15 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] / target[s] - 1) < 0.02 for s in target)
 
 
+def test_one_document_in_two_sources_is_drawn_apart(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", s) for i in range(400) for s in ("a", "b", "c")],
+                                 "doc_id INT, text STRING, source STRING")
+    found = mixing.repetitions(docs, mixing.rotating_weights(docs), mixing.n_words("text")).collect()
+    assert len(found) == 1200
+    for source, share in ("a", 0.5), ("b", 1), ("c", 1.5):
+        assert abs(sum(r.repeats for r in found if r.row.source == source) - 400 * share) <= 2
+
+
 def test_mix_of_odd_rows(odd):
     mixed = mixing.mixed_documents(odd, mixing.rotating_weights(odd))
     assert mixed.columns == odd.columns

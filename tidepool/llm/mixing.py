@@ -61,7 +61,7 @@ def repetitions(docs: DataFrame, weights: DataFrame, size: Column, source: str =
     ``weights`` has one (source, weight) row per source; null is a source of its own.
     Rows equal in source, key and text are taken equally often.  An empty document
     costs nothing and follows its source's whole repetitions."""
-    name = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
+    name = F.xxhash64(F.lit(seed), F.col(source), F.col(key), F.col(text))
     named = docs.select(name.alias("name"), F.col(source).alias("source"), size.alias("size"),
                         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     units = written(named.groupBy("source", "name").agg(F.sum("size").alias("size")), "mix-units")

@@ -11,6 +11,8 @@ Within a file, a table of distances to fixed reference fingerprints (pivots) rul
 pairs out: the distances of near fingerprints to any pivot differ by ``max_bits`` at
 most.  What survives is verified bit by bit.  A file yields a spanning forest of its
 links, never all pairs, so a large family of near copies costs a row per member.
+Files stay small at any input: exact copies count once, unlike texts meet by chance in
+2**32 files, and of the copies within 4 bits of one text at most 41,449 fit in a file.
 """
 
 from __future__ import annotations
