@@ -119,7 +119,7 @@ def test_connected_components_match_union_find(spark):
 
 def test_keyed_merge_is_idempotent_and_keeps_tombstones(spark, scratch):
     schema = "k STRING, seq BIGINT, v STRING, deleted BOOLEAN"
-    table = KeyedTable(spark, f"{scratch}/t", ["k"], [F.col("seq").desc()], buckets=4, deleted="deleted")
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], [F.col("seq").desc()], deleted="deleted")
     table.merge(spark.createDataFrame([("a", 1, "x", False), ("b", 1, "y", False), ("b", 2, None, True)], schema))
     table.merge(spark.createDataFrame([("b", 1, "y", False), ("a", 3, "z", False)], schema))
     table.merge(spark.createDataFrame([("b", 1, "y", False), ("a", 3, "z", False)], schema))
@@ -127,6 +127,29 @@ def test_keyed_merge_is_idempotent_and_keeps_tombstones(spark, scratch):
     assert table.read(include_deleted=True).count() == 2
 
 
+def test_keyed_table_survives_empty_and_killed_merges_and_folds(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/my table", ["k"], [F.col("seq").desc()], part=F.col("k") % 3, fold_after=4)
+    rows = spark.createDataFrame([(i, 1) for i in range(9)], "k INT, seq INT")
+    table.merge(rows.limit(0))
+    assert table.read().count() == 0
+    # what a killed merge leaves: files without a marker
+    rows.withColumn("seq", F.lit(99)).write.parquet(f"{scratch}/my table/_version=2")
+    table.merge(rows)
+    for seq in range(2, 9):
+        stored = table.merge(spark.createDataFrame([(4, seq), (4, 0)], "k INT, seq INT"))
+        assert [(r.k, r.seq) for r in stored.collect()] == [(4, seq)]
+    assert sorted(map(tuple, table.read().collect())) == [(i, 8 if i == 4 else 1) for i in range(9)]
+    assert sorted(r.k for r in table.read(parts=[1]).collect()) == [1, 4, 7]
+    assert len(table._live()[0]) < 4
+
+
+def test_merge_without_order_replaces_all_rows_of_its_keys(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], None)
+    for rows in [("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("a", 3)]:
+        table.merge(spark.createDataFrame(rows, "k STRING, v INT"))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 1)]
+
+
 def test_long_chain_resolves_in_few_rounds(spark):
     ids = list(range(1000))
     random.Random(2).shuffle(ids)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidepool.plans.incremental import read_events
 from tidepool.plans.profiles import fold_changes
 from tidepool.streaming import changes, touchpoints as st
 
@@ -29,11 +30,21 @@ def test_window_counts_survive_a_restart_and_count_redeliveries_once(spark, scra
     assert got == [(T0, 3), (T0 + dt.timedelta(hours=1), 2)]
 
 
+def test_stream_keeps_the_first_arrival_in_any_order(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    for rows in [ev(1, "a", 0, 15), ev(2, "a", 5000)], [ev(1, "a", 0, 5), ev(1, "a", 0, 10), ev(3, "b", -9000)]:
+        spark.createDataFrame(rows, SCHEMA).repartition(2).write.mode("append").parquet(src)
+        st.start_dedup(st.read_stream(spark, src), out, ck).awaitTermination()
+    got = {r.touch_id: r.received_at for r in read_events(spark, out).collect()}
+    assert got == {1: T0 + dt.timedelta(minutes=5), 2: T0 + dt.timedelta(minutes=5000), 3: T0 - dt.timedelta(minutes=9000)}
+
+
 def test_stream_sessions_merge_late_events(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     spark.createDataFrame([ev(1, "a", 0), ev(2, "a", 50)], SCHEMA).coalesce(1).write.mode("append").parquet(src)
     st.start_sessionize(st.read_stream(spark, src), out, ck).awaitTermination()
-    # a late event in the gap merges the two sessions; a far-future event closes them
+    assert [r.events for r in st.read_sessions(spark, out).collect()] == [1, 1]
+    # a late event in the gap merges the two sessions
     later = [ev(3, "a", 25, 200), ev(9, "z", 60 * 300)]
     spark.createDataFrame(later, SCHEMA).coalesce(1).write.mode("append").parquet(src)
     st.start_sessionize(st.read_stream(spark, src), out, ck).awaitTermination()

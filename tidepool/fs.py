@@ -53,6 +53,12 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none where it does not exist."""
+    fs, p = _path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)

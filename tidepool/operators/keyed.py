@@ -1,26 +1,31 @@
 """Keyed upserts into plain Parquet tables.
 
-A keyed table holds one row per key.  Rows are hash-bucketed by key (or put
-in a partition derived from the row, such as its event day) into
-``_bucket=<n>`` partitions; a merge reads only the buckets its updates touch,
-keeps the winning row per key (the first by ``order``), and rewrites just
-those buckets with dynamic partition overwrite.  Deletes are kept as
-tombstone rows so that a late change with a lower order can never bring a
-deleted record back; readers skip them.  Merging the same updates twice gives
-the same table, so replays and restarted runs are harmless.
+A merge writes only its own rows, as a new version folder next to the earlier ones, and
+nothing stored is ever changed or deleted.  Readers pick the winning row per key from the
+live versions.  Every ``fold_after`` versions a merge also writes the whole table as one
+version, from which readers start, so reading stays cheap; versions before it may be
+deleted by whoever runs the table, once no reader uses them.
+
+A version counts from the moment its marker file stands, which also holds the schema.  A
+merge that was killed leaves a folder without a marker, which nobody reads.  Merging the
+same rows twice gives the same table, so replays and restarted runs are harmless.  A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool import fs
-from tidepool.session import checkpoint_dir
 
-BUCKET = "_bucket"
+PART = "_part"
+VERSION = "_version"
+MARKER = "_committed.json"
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -30,61 +35,93 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[Column],
-                 buckets: int = 16, deleted: str | None = None, bucket_by: list[str] | None = None,
-                 bucket_expr: Column | None = None):
+    """A table below ``path`` with one row per key, the first by ``order``.
+
+    Without ``order`` a key may have many rows, and a merge replaces all rows of the keys
+    it holds.  ``deleted`` names a boolean column that marks deletes; they are kept, so
+    that a late change with a lower order cannot bring a record back, but readers skip them.
+    ``part`` gives an integer that all rows of a key share, such as the day of an event
+    time; readers can then open only some parts."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[Column] | None,
+                 deleted: str | None = None, part: Column | None = None, fold_after: int = 16):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.bucket_by = list(bucket_by or keys)
-        self.bucket_expr = bucket_expr
-        self.order = list(order)
-        self.buckets = buckets
+        self.order = order
         self.deleted = deleted
-
-    def bucket_of(self) -> Column:
-        """The partition of a row: a hash bucket of the key, or ``bucket_expr``
-        (which must give every row of one key the same value), such as the day
-        of an event time, so that a batch rewrites only the days it touches."""
-        if self.bucket_expr is not None:
-            return self.bucket_expr.cast("int")
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
+        self.part = part
+        self.fold_after = fold_after
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{VERSION}={version}"
+
+    def _versions(self) -> list[int]:
+        """Numbers of all version folders, newest first, finished or not."""
+        names = [n for n in fs.subfolders(self.spark, self.path) if n.startswith(f"{VERSION}=")]
+        return sorted((int(n.split("=")[1]) for n in names), reverse=True)
+
+    def _live(self) -> tuple[list[int], StructType | None]:
+        """Finished versions from the last whole one on, newest first, and the newest schema."""
+        live, schema = [], None
+        for version in self._versions():
+            marker = f"{self._folder(version)}/{MARKER}"
+            if fs.exists(self.spark, marker):
+                about = json.loads(fs.read_text(self.spark, marker))
+                schema = schema or StructType.fromJson(about["schema"])
+                live.append(version)
+                if about["whole"]:
+                    break
+        return live, schema
+
+    def _write(self, rows: DataFrame, schema: StructType | None, whole: bool) -> tuple[int, StructType]:
+        version = max(self._versions(), default=0) + 1
+        folder = self._folder(version)
+        (rows.write.partitionBy(PART) if self.part is not None else rows.write).parquet(folder)
+        fields = [*(schema or []), *[f for f in rows.schema if f.name not in (schema.names if schema else ())]]
+        schema = StructType(fields)
+        about = json.dumps({"whole": whole, "schema": schema.jsonValue()})
+        fs.write_text(self.spark, f"{folder}/{MARKER}.new", about)
+        fs.rename(self.spark, f"{folder}/{MARKER}.new", f"{folder}/{MARKER}")
+        return version, schema
+
+    def _stored(self, versions: list[int], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+
+    def _winners(self, parts: list[int] | None = None) -> DataFrame:
+        live, schema = self._live()
+        if not live:
+            raise ValueError(f"nothing has been merged into {self.path}")
+        rows = self._stored(live, schema)
+        if parts is not None:
+            rows = rows.where(F.col(PART).isin(parts))
+        if len(live) > 1 and self.order:
+            rows = first_per_key(rows, self.keys, self.order)
+        elif len(live) > 1 and VERSION in rows.columns:
+            newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
+        return rows.select(*schema.names)
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self.path)
-
-    def merge(self, updates: DataFrame) -> list[int]:
-        """Merge ``updates`` (rows with the table's columns) into the table;
-        returns the buckets rewritten."""
-        checkpoint_dir(self.spark)
-        upd = updates.withColumn(BUCKET, self.bucket_of())
-        if self.exists():
-            touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]  # at most `buckets` ids
-            if not touched:
-                return []
-            old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            candidates = old.unionByName(upd, allowMissingColumns=True)
-        else:
-            candidates = upd
-            touched = None
-        # one shuffle by key decides every key: stored row and updates together
-        merged = first_per_key(candidates, self.keys, self.order).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        if touched is None:
-            touched = [r[0] for r in merged.select(BUCKET).distinct().collect()]
-        return sorted(touched)
-
-    def read(self, include_deleted: bool = False, buckets: list[int] | None = None,
-             keep_bucket: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        if not keep_bucket:
-            df = df.drop(BUCKET)
+        return bool(self._live()[0])
+
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Merge rows with the table's columns; returns them as stored, one per key."""
+        if self.part is not None:
+            updates = updates.withColumn(PART, self.part.cast("int"))
+        if self.order:
+            updates = first_per_key(updates, self.keys, self.order)
+        live, schema = self._live()
+        version, schema = self._write(updates, schema, whole=not live)
+        if len(live) + 1 >= self.fold_after:
+            self._write(self._winners(), schema, whole=True)
+        return self._stored([version], schema)
+
+    def read(self, include_deleted: bool = False, parts: list[int] | None = None) -> DataFrame:
+        rows = self._winners(parts).drop(PART)
         if self.deleted and not include_deleted:
-            df = df.where(~F.col(self.deleted)).drop(self.deleted)
-        return df
+            rows = rows.where(~F.col(self.deleted)).drop(self.deleted)
+        return rows
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

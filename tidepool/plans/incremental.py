@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool import fs
-from tidepool.functions.columns import epoch_day, norm_event_name
+from tidepool.functions.columns import norm_event_name
 from tidepool.operators.keyed import KeyedTable
 from tidepool.plans.touchpoints import EVENT_COLUMNS
 
@@ -23,11 +23,8 @@ RUNS_SCHEMA = "run_id BIGINT, high_water_mark TIMESTAMP_NTZ, rows_read BIGINT, c
 
 
 def events_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Clean events keyed by touch_id and partitioned by event day: all
-    deliveries of an event share its event time, and a run only rewrites the
-    days its rows fall on."""
-    return KeyedTable(spark, path, ["touch_id"], [F.col("received_at").asc()],
-                      bucket_expr=epoch_day("event_time"))
+    """Clean events keyed by touch_id: the first delivery of each."""
+    return KeyedTable(spark, path, ["touch_id"], [F.col("received_at").asc()])
 
 
 def last_mark(spark: SparkSession, runs_path: str):

@@ -187,11 +187,11 @@ def fold_changes(changes: DataFrame) -> DataFrame:
                        (F.col("op") == "DELETE").alias("deleted"))
 
 
-def change_state_table(spark: SparkSession, path: str, buckets: int = 16) -> KeyedTable:
+def change_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current state per record; deletes kept as tombstones so that an older
     change arriving late cannot undo them."""
     return KeyedTable(spark, path, RECORD, [F.col("last_seq").desc(), F.col("last_change_id").desc()],
-                      buckets=buckets, deleted="deleted")
+                      deleted="deleted")
 
 
 STATE_COLUMNS = RECORD + IMAGE + ["last_seq", "last_changed_at"]

@@ -10,7 +10,7 @@ from tidepool.streaming.touchpoints import start_query
 
 
 def start_apply_changes(stream: DataFrame, state_path: str, checkpoint: str,
-                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Each micro-batch is folded per record and merged into the state table
     (update, insert, delete as tombstone).  A change never overwrites a
     state set by a change with a greater seq, and replaying a batch changes
@@ -20,8 +20,7 @@ def start_apply_changes(stream: DataFrame, state_path: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         state.merge(fold_changes(batch))
 
-    return start_query(stream.sparkSession, stream.writeStream.foreachBatch(merge), checkpoint, available_now,
-                       state_partitions)
+    return start_query(stream.sparkSession, stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
