@@ -77,7 +77,10 @@ class KeyedTable:
     def _write(self, rows: DataFrame, schema: StructType | None, whole: bool) -> tuple[int, StructType]:
         version = max(self._versions(), default=0) + 1
         folder = self._folder(version)
-        (rows.write.partitionBy(PART) if self.part is not None else rows.write).parquet(folder)
+        if self.part is None:
+            rows.write.parquet(folder)
+        else:  # one file per part, or a few where a part is large
+            rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(folder)
         fields = [*(schema or []), *[f for f in rows.schema if f.name not in (schema.names if schema else ())]]
         schema = StructType(fields)
         about = json.dumps({"whole": whole, "schema": schema.jsonValue()})
