@@ -176,11 +176,32 @@ def test_every_speaker_is_the_assistant_once(spark):
     found = chat.perspectives(spark.createDataFrame(rows, "conv_id INT, turn INT, role STRING, text STRING")).collect()
     said = {(r.conversation, r.part, r.speaker): [r.text[m.start:m.end] for m in r["mask"]] for r in found}
     assert said == {(1, 0, "ana"): ["hi<|end|>", "so?<|end|>"], (1, 0, "bo"): ["< |assistant|><|end|>"],
-                    (1, None, "unknown"): ["<|end|>"], (None, 0, "cy"): ["alone<|end|>"], (None, 0, "di"): ["too<|end|>"]}
-    ana = next(r.text for r in found if r.speaker == "ana")
+                    (1, None, "unknown"): ["<|end|>"], (None, 0, "cy"): ["alone<|end|>"], (None, 0, "di"): ["too<|end|>"],
+                    (1, 0, "unknown"): [], (1, None, "ana"): [], (1, None, "bo"): []}
+    ana = next(r.text for r in found if r.speaker == "ana" and r.part == 0)
     assert ana.startswith("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi<|end|>\n<|user name=bo|>\n")
 
 
+def test_parts_join_up_to_the_whole_dialogue_of_every_speaker(spark):
+    # made-up dialogue: an opening longer than a part, a part of the system alone, speakers silent in most parts
+    roles = ["system"] * 5 + ["ana", "bo", "bo"] + ["system"] * 4 + ["ana"] * 6 + ["cy"]
+    rows = [(1, i, r, f"turn {i} ünï") for i, r in enumerate(roles)] + [(1, None, "dee", "late"), (2, 9, "ana", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id INT, turn INT, role STRING, text STRING")
+    whole = {(r.conversation, r.speaker): r for r in chat.perspectives(turns.fillna(99, ["turn"]), part_turns=100).collect()}
+    assert set(whole) == {(1, "ana"), (1, "bo"), (1, "cy"), (1, "dee"), (2, "ana")}
+    found = chat.perspectives(turns, part_turns=4).collect()
+    assert len(found) == 4 * 6 + 1
+    opening = "".join(f"<|system|>\nturn {i} ünï<|end|>\n" for i in range(5))
+    for key, want in whole.items():
+        parts = sorted((r for r in found if (r.conversation, r.speaker) == key), key=lambda r: r.offset)
+        text, mask = "", []
+        for r in parts:
+            assert r.offset == len(text) and (key[0] == 2 or r.text.startswith(opening[:len(r.text)]) or r.text.startswith(opening))
+            mask += [(m.start - r.opening + r.offset, m.end - r.opening + r.offset) for m in r["mask"]]
+            text += r.text[r.opening:]
+        assert text == want.text and mask == [(m.start, m.end) for m in want["mask"]]
+
+
 def test_shards_are_even_gapless_and_move_few_slots(spark, scratch, odd):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"))
     rows = sharding.sharded(docs, 5, f"{scratch}/map").collect()

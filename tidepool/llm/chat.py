@@ -8,12 +8,25 @@ only what this speaker said.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
+ASSISTANT = "<|assistant|>\n"
 END = "<|end|>"
 PART_TURNS = 256
+LAST = (1 << 63) - 1
+
+
+def _head(role: Column) -> Column:
+    """The marker before a turn of anyone but the assistant."""
+    return F.when(role == SYSTEM, "<|system|>\n").otherwise(F.concat(F.lit("<|user name="), role, F.lit("|>\n")))
+
+
+def _length(turns: Column) -> Column:
+    """Characters of turns rendered without an assistant."""
+    return F.aggregate(turns, F.lit(0).cast("long"), lambda n, t: (
+        n + F.char_length(_head(t["role"])) + F.char_length(t["text"]) + len(END) + 1))
 
 
 def _rendered(turns: Column, speaker: Column) -> Column:
@@ -22,8 +35,7 @@ def _rendered(turns: Column, speaker: Column) -> Column:
 
     def add(state: Column, turn: Column) -> Column:
         own = turn["role"] == speaker
-        head = F.when(own, "<|assistant|>\n").when(turn["role"] == SYSTEM, "<|system|>\n").otherwise(
-            F.concat(F.lit("<|user name="), turn["role"], F.lit("|>\n")))
+        head = F.when(own, ASSISTANT).otherwise(_head(turn["role"]))
         said = F.concat(turn["text"], F.lit(END))
         begin = F.char_length(state["text"]) + F.char_length(head)
         mask = F.when(own, F.array_append(state["mask"], F.struct(
@@ -33,32 +45,64 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return F.aggregate(turns, start, add)
 
 
+def _views(parts: DataFrame) -> DataFrame:
+    """One row per part and speaker of its whole dialogue, with the ``opening`` turns that
+    earlier parts hold and the ``offset`` of the part in the speaker's dialogue.
+
+    Only lengths, names and opening turns of a dialogue meet in one task, not its texts."""
+    roles = F.transform("turns", lambda t: t["role"])
+    first = F.array_position(F.transform(roles, lambda r: r != SYSTEM), True).cast("int")
+    short = parts.select("dialogue", "place", roles.alias("roles"), _length(F.col("turns")).alias("length"),
+                         (first > 0).alias("spoken"),
+                         F.when(first > 0, F.slice("turns", 1, first - 1)).otherwise(F.col("turns")).alias("lead"))
+    whole = Window.partitionBy("dialogue")
+    before = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    opened = short.withColumn("lead", F.when(~F.coalesce(F.max("spoken").over(before), F.lit(False)), F.col("lead")))
+    known = opened.select(
+        "dialogue", "place", "roles", "length", F.flatten(F.collect_list("lead").over(before)).alias("opening"),
+        F.flatten(F.collect_set(F.array_distinct("roles")).over(whole)).alias("speakers"))
+    each = known.select("dialogue", "place", "roles", "length", "opening", F.explode(
+        F.array_remove(F.array_distinct("speakers"), SYSTEM)).alias("speaker"))
+    own = F.size(F.filter("roles", lambda r: r == F.col("speaker")))
+    length = F.col("length") + own * (len(ASSISTANT) - F.char_length(_head(F.col("speaker"))))
+    earlier = Window.partitionBy("dialogue", "speaker").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return each.select("dialogue", "place", "speaker", "opening",
+                       F.coalesce(F.sum(length).over(earlier), F.lit(0)).alias("offset"))
+
+
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
     """One row per conversation, part and speaker: ``conversation``, ``part``, ``speaker``,
-    ``n_turns``, ``text`` and ``mask`` (character ranges, end exclusive).
-
-    A conversation is cut at every ``part_turns`` turn numbers, so one of any length spreads
-    over many rows; a part is rendered for each speaker who has a turn in it.  Turns of equal
-    numbers are ordered by role and text, turns without a number come last, and a row that is
-    repeated counts once.  A turn without a conversation is a dialogue of its own.  A null role
-    is the speaker ``unknown``, a null text is empty.  Marker brackets inside texts and names are
-    broken up, so no text can pose as a turn."""
+    ``n_turns``, ``text``, ``mask`` (character ranges, end exclusive), ``opening`` and ``offset``.
+
+    A conversation is divided at every ``part_turns`` turn numbers, so one of any length spreads
+    over many rows.  Every part is rendered for every speaker of the whole conversation, and
+    begins with the system turns that open the conversation: the first ``opening`` characters
+    of ``text`` repeat those of earlier parts.  What follows them stands at ``offset`` in the
+    speaker's whole dialogue, so that the parts join up to it.
+
+    Turns of equal numbers are ordered by role and text, turns without a number come last, and
+    a row that is repeated counts once.  A turn without a conversation is a dialogue of its own.
+    A null role is the speaker ``unknown``, a null text is empty.  Marker brackets inside texts
+    and names are broken up, so no text can pose as a turn."""
     def plain(c: Column) -> Column:
         return F.replace(c, F.lit("<|"), F.lit("< |"))
 
     said = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         plain(F.coalesce(F.col(role), F.lit("unknown"))).alias("role"),
-        plain(F.coalesce(F.col(text), F.lit(""))).alias("text")).withColumns({
-            "part": F.floor(F.col("turn") / part_turns),
-            "alone": F.when(F.col("conversation").isNull(), F.xxhash64("turn", "role", "text"))})
-    parts = said.distinct().groupBy("conversation", "part", "alone").agg(F.array_sort(F.collect_list(
-        F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text"))).alias("turns"))
-    speakers = F.array_distinct(F.transform("turns", lambda t: t["role"]))
-    each = parts.select("conversation", "part", "turns", F.explode(F.array_remove(speakers, SYSTEM)).alias("speaker"))
-    return each.select("conversation", "part", "speaker", F.size("turns").alias("n_turns"),
-                       _rendered(F.col("turns"), F.col("speaker")).alias("r")).select("*", "r.*").drop("r")
+        plain(F.coalesce(F.col(text), F.lit(""))).alias("text")).distinct()
+    alone = F.when(F.col("conversation").isNull(), F.xxhash64("turn", "role", "text"))
+    parts = said.groupBy(
+        F.struct("conversation", alone.alias("alone")).alias("dialogue"),
+        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(LAST)).alias("place")).agg(F.array_sort(F.collect_list(
+            F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text"))).alias("turns"))
+    each = parts.join(_views(parts), ["dialogue", "place"])
+    return each.select(
+        "dialogue.conversation", F.when(F.col("place") < LAST, F.col("place")).alias("part"), "speaker",
+        F.size("turns").alias("n_turns"), _rendered(F.concat("opening", "turns"), F.col("speaker")).alias("r"),
+        _length(F.col("opening")).alias("opening"), "offset").select(
+        "conversation", "part", "speaker", "n_turns", "r.text", "r.mask", "opening", "offset")
 
 
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
