@@ -130,6 +130,17 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] / target[s] - 1) < 0.02 for s in target)
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    docs = spark.range(10000).select(F.col("id").alias("doc_id"), F.lit(100).alias("n")).union(
+        spark.createDataFrame([(10000, 300000)], "doc_id LONG, n INT")).withColumns(
+        {"text": F.concat(F.lit("text "), "doc_id"), "source": F.lit("a")})
+    docs = docs.union(docs.withColumn("source", F.lit("b")))
+    weights = spark.createDataFrame([("a", 1), ("b", 3)], "source STRING, weight INT")
+    found = mixing.repetitions(docs, weights, F.col("n")).groupBy("row.source").agg(
+        F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == 2 and all(abs(r.taken / r.target - 1) < 0.005 for r in found)
+
+
 def test_one_document_in_two_sources_is_drawn_apart(spark):
     docs = spark.createDataFrame([(i, f"text {i}", s) for i in range(400) for s in ("a", "b", "c")],
                                  "doc_id INT, text STRING, source STRING")

@@ -7,8 +7,10 @@ again among the others by weight, until no target is above its cap.
 A source whose target is 2.4 times its size gives every document twice, and a
 seeded draw of documents, 0.4 times its size together, once more.  The draw
 carries what it is short of or over from document to document, from long to short
-ones, so a source ends within about a short document of its target.  It runs in
-blocks of a few hundred documents, so a source of any size spreads over all tasks.
+ones.  Documents of a length that is rare in their source are drawn first, all in
+one go, and the others make up for what those are short or over.  The others are
+drawn in blocks of a few hundred documents of like length, each of which ends within
+about a document of its share, so a source of any size spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -40,17 +42,55 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     return rows.withColumn("target", F.least(F.col("cap").cast("double"), F.lit(level) * F.col("weight"))).drop("cap")
 
 
-def _draw(units: Column, share: Column) -> Column:
-    """Names of the units drawn from one block, together ``share`` of its size."""
-    start = F.struct(F.lit(0.0).alias("short"), F.array().cast("array<long>").alias("drawn"))
+def _draw(units: Column, share: Column, size: Column) -> Column:
+    """(taken, drawn): size and names of the units drawn, to be ``share`` of ``size`` together.
+
+    ``size`` may exceed that of ``units``: the rest is drawn later.  A unit that only leaves
+    a target out of reach, taken or not, goes the way that ends nearer to it."""
+    start = F.struct(F.lit(0.0).alias("seen"), F.lit(0.0).alias("taken"), F.array().cast("array<long>").alias("drawn"))
 
     def step(state: Column, unit: Column) -> Column:
-        short = state["short"] + share * unit["size"]
-        take = short > unit["luck"] * unit["size"]
-        return F.struct(F.when(take, short - unit["size"]).otherwise(short).alias("short"),
+        seen = state["seen"] + unit["size"]
+        left = share * size - state["taken"]
+        over = F.greatest(F.lit(0.0), unit["size"] - left)
+        under = F.greatest(F.lit(0.0), left - (size - seen))
+        take = F.when(over != under, over < under).otherwise(
+            share * seen - state["taken"] > unit["luck"] * unit["size"])
+        return F.struct(seen.alias("seen"), F.when(take, state["taken"] + unit["size"]).otherwise(state["taken"]).alias("taken"),
                         F.when(take, F.array_append(state["drawn"], unit["name"])).otherwise(state["drawn"]).alias("drawn"))
 
-    return F.aggregate(units, start, step)["drawn"]
+    return F.aggregate(units, start, step, lambda x: F.struct(x["taken"].alias("taken"), x["drawn"].alias("drawn")))
+
+
+def _drawn(units: DataFrame, plan: DataFrame) -> DataFrame:
+    """``drawn``: the names of ``units`` that make up the ``share`` of each source in ``plan``."""
+    length = F.floor(F.log2("size"))
+    kinds = units.where("size > 0").groupBy("source", length.alias("length")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("kind_size"))
+    kinds = written(kinds.join(plan.where("share > 0"), F.col("source").eqNullSafe(F.col("of"))).select(
+        "of", F.col("length").alias("of_length"), "kind_size", "source_size", "share", (F.col("n") < BLOCK).alias("rare"),
+        F.ceil(F.col("n") / BLOCK).alias("blocks")), "mix-lengths")
+    in_kind = F.col("source").eqNullSafe(F.col("of")) & (length == F.col("of_length"))
+    luck = 0.25 + F.pmod(F.xxhash64("name"), F.lit(1 << 20)) / F.lit(float(1 << 21))
+    listed = F.sort_array(F.collect_list(F.struct(
+        F.col("size").cast("double").alias("size"), "name", luck.alias("luck"))), asc=False).alias("units")
+    of_kind = units.where("size > 0").join(kinds, in_kind)
+
+    first = written(of_kind.where("rare").groupBy("of", "share", "source_size").agg(listed).select(
+        "of", _draw(F.col("units"), F.col("share"), F.col("source_size").cast("double")).alias("first")).select(
+        "of", "first.*"), "mix-rare")
+    left = kinds.groupBy("of", "share", "source_size").agg(
+        F.coalesce(F.sum(F.when(~F.col("rare"), F.col("kind_size"))), F.lit(0)).alias("rest")).where("rest > 0")
+    taken = first.select(F.col("of").alias("first_of"), "taken")
+    missing = F.col("share") * F.col("source_size") - F.coalesce("taken", F.lit(0.0))
+    shares = written(left.join(taken, F.col("of").eqNullSafe(F.col("first_of")), "left").select(
+        F.col("of").alias("rest_of"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), missing / F.col("rest"))).alias("rest_share")),
+        "mix-shares")
+    blocks = of_kind.where("not rare").join(shares, F.col("of").eqNullSafe(F.col("rest_of"))).groupBy(
+        "of", "of_length", F.pmod("name", "blocks").alias("block"), "rest_share").agg(
+        listed, F.sum("size").cast("double").alias("block_size"))
+    others = blocks.select(F.explode(_draw(F.col("units"), F.col("rest_share"), F.col("block_size"))["drawn"]).alias("drawn"))
+    return others.union(first.select(F.explode("drawn")))
 
 
 def repetitions(docs: DataFrame, weights: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
@@ -65,22 +105,15 @@ def repetitions(docs: DataFrame, weights: DataFrame, size: Column, source: str =
     named = docs.select(name.alias("name"), F.col(source).alias("source"), size.alias("size"),
                         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     units = written(named.groupBy("source", "name").agg(F.sum("size").alias("size")), "mix-units")
-    sizes = units.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n_units"))
+    sizes = units.groupBy("source").agg(F.sum("size").alias("size"))
     weights = weights.select(F.col("source").alias("of"), "weight")
     weighted = written(sizes.join(weights, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mix-sources")
     epochs = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)
     plan = written(source_targets(weighted, max_epochs).select(
         F.col("source").alias("of"), F.col("size").alias("source_size"), "target",
-        F.floor(epochs).alias("whole"), (epochs - F.floor(epochs)).alias("share"),
-        F.ceil(F.col("n_units") / BLOCK).alias("blocks")), "mix-plan")
+        F.floor(epochs).alias("whole"), (epochs - F.floor(epochs)).alias("share")), "mix-plan")
     in_plan = F.col("source").eqNullSafe(F.col("of"))
-
-    luck = 0.25 + F.pmod(F.xxhash64("name"), F.lit(1 << 20)) / F.lit(float(1 << 21))
-    blocks = units.where("size > 0").join(plan.where("share > 0"), in_plan).groupBy(
-        "of", F.pmod("name", "blocks").alias("block"), "share").agg(F.sort_array(F.collect_list(
-            F.struct("size", "name", luck.alias("luck"))), asc=False).alias("units"))
-    drawn = blocks.select(F.explode(_draw(F.col("units"), F.col("share"))).alias("drawn"))
-    return named.join(plan, in_plan).join(drawn, F.col("name") == F.col("drawn"), "left").select(
+    return named.join(plan, in_plan).join(_drawn(units, plan), F.col("name") == F.col("drawn"), "left").select(
         "row", "size", "source_size", "target",
         (F.col("whole") + F.col("drawn").isNotNull().cast("long")).alias("repeats"))
 
