@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidepool.llm import chat, decontaminate, mixing, pii, quality, sharding, simhash, toxicity
@@ -49,6 +50,13 @@ def test_cascade_keeps_the_same_rows_in_any_order(odd):
     assert quality.accepted(odd.limit(0)).count() == 0
 
 
+def test_all_tasks_read_documents_for_the_sample(spark):
+    text = F.udf(lambda i: "one two" if TaskContext.get().partitionId() else "one")  # two words outside the first task
+    docs = spark.range(0, 400, 1, 4).select(text("id").alias("text"))
+    never, two = quality.Rule("never", lambda m: m["n_words"] < 0), quality.Rule("two", lambda m: m["n_words"] == 2)
+    assert quality.cascade_order(docs, [never, two]) == [two, never]
+
+
 def test_near_links_span_the_groups_of_all_close_pairs():
     rnd = np.random.default_rng(1)
     base = rnd.integers(0, 2**64, 8, np.uint64)

@@ -113,7 +113,7 @@ def cascade_order(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
                   sample_rows: int = 2000, seed: int = 7) -> list[Rule]:
     """``rules`` by rejections per second, highest first, on about ``sample_rows`` documents."""
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = written(docs.select(F.col(text).alias("text")).sample(share, seed).coalesce(1), "quality-sample")
+    sample = written(docs.select(F.col(text).alias("text")).sample(share, seed).repartition(1), "quality-sample")
 
     def gain(rule: Rule) -> float:
         count = sample.select(F.count(rejected_by(F.col("text"), [rule])))
