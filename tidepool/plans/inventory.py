@@ -50,7 +50,7 @@ def describe_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_lake_datasets(lake: Lake, search: str = "") -> DataFrame:
     """The lake's datasets whose names contain ``search`` (ignoring case; empty
     matches all), with table, file, row and byte totals from one scan of each
-    table's file metadata."""
+    table's file metadata.  Tables without rows count as tables, with 0 files read."""
     spark = lake.spark
     prefix = f"{lake.catalog_prefix}__" if lake.catalog_prefix else ""
     frames = []
@@ -61,20 +61,20 @@ def list_lake_datasets(lake: Lake, search: str = "") -> DataFrame:
         groups, dataset = segments[:-1], segments[-1]
         if search.lower() not in dataset.lower():
             continue
-        for t in spark.catalog.listTables(db):
-            if t.isTemporary:
-                continue
-            files = (spark.table(f"`{db}`.`{t.name}`")
+        for table in lake.tables_in(db):
+            about = [F.lit("/".join(groups)).alias("groups_path"), F.lit(dataset).alias("dataset"),
+                     F.lit(table).alias("table_name")]
+            files = (spark.table(lake.stored_in(db, table))
                      .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("size"))
                      .groupBy("f", "size").agg(F.count(F.lit(1)).alias("rows")))
-            frames.append(files.select(F.lit("/".join(groups)).alias("groups_path"), F.lit(dataset).alias("dataset"),
-                                       F.lit(t.name).alias("table_name"), "f", "size", "rows"))
+            frames.append(files.select(*about, "f", "size", "rows"))
+            frames.append(spark.range(1).select(*about))  # names the table where it has no rows
     if not frames:
         return spark.createDataFrame([], "groups_path STRING, dataset STRING, tables BIGINT, files BIGINT, "
                                          "rows BIGINT, bytes BIGINT")
     return union_all(frames).groupBy("groups_path", "dataset").agg(
-        F.countDistinct("table_name").alias("tables"), F.count(F.lit(1)).alias("files"),
-        F.sum("rows").cast("long").alias("rows"), F.sum("size").cast("long").alias("bytes"))
+        F.countDistinct("table_name").alias("tables"), F.count("f").alias("files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"))
 
 
 def catalog_dataset_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

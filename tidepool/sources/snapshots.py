@@ -31,11 +31,11 @@ def stored_as_of(lake: Lake, dataset: str, table: str, when: str | None = None,
                  groups: list[str] | None = None, snapshot: str = "snapshot") -> DataFrame:
     """The latest snapshot of a table partitioned by ``snapshot``, or that on or before
     ``when``.  The catalog lists the snapshots, so only the chosen one's files are opened."""
-    name = lake.name(dataset, table, groups)
-    listed = lake.spark.sql(f"SHOW PARTITIONS {name}").select(
-        F.split_part("partition", F.lit("="), F.lit(2)).alias("at"))
-    chosen = (listed.where(F.col("at") <= when) if when else listed).agg(F.max("at")).first()[0]
+    name = lake.stored_name(dataset, table, groups)
     df = lake.spark.table(name)
+    value = F.regexp_extract("partition", rf"(?:^|/){snapshot}=([^/]*)", 1).cast(df.schema[snapshot].dataType)
+    listed = lake.spark.sql(f"SHOW PARTITIONS {name}").select(value.alias("at"))
+    chosen = (listed.where(F.col("at") <= F.lit(when)) if when else listed).agg(F.max("at")).first()[0]
     return df.where(F.col(snapshot) == F.lit(chosen).cast(df.schema[snapshot].dataType))
 
 
