@@ -120,6 +120,18 @@ class KeyedTable:
             self._write(self._winners(), schema, whole=True)
         return self._stored([version], schema)
 
+    def erase(self, gone: DataFrame) -> list[str]:
+        """Write the table anew without the rows that match a row of ``gone`` on all its columns.
+
+        Returns the folders of all earlier versions, which still hold them and may be deleted; none
+        where no live version has such rows."""
+        live, schema = self._live()
+        if not live or self._stored(live, schema).join(gone, gone.columns, "left_semi").isEmpty():
+            return []
+        earlier = self._versions()
+        self._write(self._winners().join(gone, gone.columns, "left_anti").select(*schema.names), schema, whole=True)
+        return [self._folder(v) for v in earlier]
+
     def read(self, include_deleted: bool = False, parts: list[int] | None = None) -> DataFrame:
         rows = self._winners(parts).drop(PART)
         if self.deleted and not include_deleted:
