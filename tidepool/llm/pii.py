@@ -22,6 +22,7 @@ KINDS = (*BASE_KINDS, "login", "account")
 #: Words that announce an account number, an identity number or a secret.
 CUES = ("account", "iban", "passport", "ssn", "social security", "customer id", "user id", "password", "passwd",
         "token", "api key", "api_key", "secret")
+ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -31,7 +32,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 LOGIN = re.compile(r"://[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
-NAMED = re.compile(r"(?: ?(?:no\.?|number))? ?[=:#]? ?[\"']?([A-Za-z0-9-]{8,})")
+NAMED = re.compile(r"(?: ?(?i:no\.?|number))? ?[=:#]? ?[\"']?([A-Za-z0-9-]{8,})")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 #: What a parser gets is a text, the anchor's place and the end of the last span of its kind.  It
@@ -57,7 +58,7 @@ def _ip(text: str, at: int, done: int) -> tuple[tuple[int, int] | None, int]:
     found = IP.match(text, at)
     if not found:
         return None, DIGITS.match(text, at).end()
-    valid = all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[0].split("."))
+    valid = all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found[0].split(".")))
     return found.span() if valid else None, found.end()
 
 
@@ -100,17 +101,16 @@ def _access_key(text: str, at: int, done: int) -> tuple[tuple[int, int] | None,
 
 
 def _anchors() -> ahocorasick.Automaton:
-    """Anchors, each with its kinds and parsers and how far before its last character parsing starts."""
+    """Anchors in lower case, each with its kinds and parsers and how far before its last character parsing starts."""
     found = ahocorasick.Automaton()
     for digit in "0123456789":
         found.add_word(digit, (0, (("ip", _ip), ("card", _card))))
     found.add_word("@", (0, (("email", _email),)))
     found.add_word("+", (0, (("phone", _phone),)))
     found.add_word("://", (2, (("login", _login),)))
-    found.add_word("AKIA", (3, (("account", _access_key),)))
+    found.add_word("akia", (3, (("account", _access_key),)))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, (-1, (("account", _account),)))
+        found.add_word(cue, (-1, (("account", _account),)))
     found.make_automaton()
     return found
 
@@ -121,7 +121,10 @@ ANCHORS = _anchors()
 def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the personal data in a text, by kind, then place; null has none."""
     done, found = dict.fromkeys(KINDS, 0), {kind: [] for kind in KINDS}
-    for last, (back, parsers) in ANCHORS.iter(text or ""):
+    searched = (text or "").lower()
+    if len(searched) != len(text or ""):  # some letters are longer in lower case, which would move places
+        searched = text.translate(ASCII_LOWER)
+    for last, (back, parsers) in ANCHORS.iter(searched):
         for kind, parse in parsers:
             if last - back >= done[kind]:
                 span, done[kind] = parse(text, last - back, done[kind])
@@ -131,7 +134,9 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def personal_spans(text: Column) -> Column:
-    """The personal data of a text column as an array of (kind, start, end), in code points."""
+    """The personal data of a text column as an array of (kind, start, end), in code points.
+
+    Null and empty texts have none; repeated rows and those of empty tables need no care."""
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in personal_data(t)] for t in texts])
 
