@@ -198,7 +198,8 @@ def token_index(files: DataFrame, key_type: str = "long") -> DataFrame:
                      for key, at, ids in read_documents(open_sequences(path))],
                     columns=["key", "start", "n_tokens", "ids_crc32"]).astype({"key": object})
 
-    return files.select("path", "start").repartition(F.col("path")).mapInPandas(
+    # with a number, Spark does not merge these few small rows into one task
+    return files.select("path", "start").repartitionByRange(files.count() or 1, "path").mapInPandas(
         read, f"key {key_type}, start long, n_tokens long, ids_crc32 long")
 
 
