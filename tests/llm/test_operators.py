@@ -249,3 +249,52 @@ def test_toxicity_learns_words_that_the_lexicon_lacks(spark):
     alone = toxicity.fit(docs, labels.limit(0))
     assert spark.createDataFrame([("you idiot",), ("hello",)], "t STRING").select(
         alone.score(F.col("t")) >= 0.5).collect() == [(True,), (False,)]
+
+
+def test_personal_data_in_any_letter_case_and_very_long_numbers():
+    # made up for the test
+    text = "API key: abcd1234efgh, User ID: 12345678 Social Security Number: 123-45-6789 İ 1.2.3." + "0" * 5000 + "4"
+    found = [(kind, text[a:b][:12]) for kind, a, b in pii.personal_data(text)]
+    assert found == [("ip", "1.2.3.000000"), ("account", "abcd1234efgh"), ("account", "12345678"), ("account", "123-45-6789")]
+    assert pii.personal_data("9" * 6000 + ".1.1.1 " + "4" * 6000) == []
+
+
+def test_near_copies_match_brute_force_from_text_to_group(spark):
+    draw = random.Random(8)
+    base = [" ".join(draw.choices([f"w{i}" for i in range(300)], k=250)) for _ in range(12)]
+    texts = [None, "", *base, *base[:4], "x y", "X  y"]
+    for text in base:
+        for _ in range(draw.randrange(6)):
+            words = text.split()
+            words[draw.randrange(250)] = "new"
+            texts.append(" ".join(words))
+    prints = [simhash.text_fingerprint(t, 4) for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min(group[j] for j, p in enumerate(prints) if (p ^ q).bit_count() <= 4) for q in prints]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")
+    found = {r.doc_id: r.group for r in simhash.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group)) and 14 < len(set(group)) < len(texts) - 8
+
+
+def test_divided_files_lose_no_link(spark):
+    draw = random.Random(9)
+    family = {sum(1 << b for b in draw.sample(range(20), 3)) for _ in range(300)}
+    prints = spark.createDataFrame([(p,) for p in family], "fingerprint LONG")
+    found = simhash.linked_fingerprints(prints, 4, most_in_file=20).collect()
+    assert all((a ^ b).bit_count() <= 4 for a, b in found)
+    near = {p: {q for q in family if 0 < (p ^ q).bit_count() <= 4} for p in family}
+    reached, waiting = set(), [min(family)]
+    linked = {p: {b if a == p else a for a, b in found if p in (a, b)} for p in family}
+    while waiting:
+        at = waiting.pop()
+        if at not in reached:
+            reached.add(at)
+            waiting += linked[at]
+    everything, waiting = set(), [min(family)]
+    while waiting:
+        at = waiting.pop()
+        if at not in everything:
+            everything.add(at)
+            waiting += near[at]
+    assert reached == everything

@@ -11,13 +11,14 @@ Within a file, a table of distances to fixed reference fingerprints (pivots) rul
 pairs out: the distances of near fingerprints to any pivot differ by ``max_bits`` at
 most.  What survives is verified bit by bit.  A file yields a spanning forest of its
 links, never all pairs, so a large family of near copies costs a row per member.
-Files stay small at any input: exact copies count once, unlike texts meet by chance in
-2**32 files, and of the copies within 4 bits of one text at most 41,449 fit in a file.
+A file of more than ``MOST_IN_FILE`` fingerprints is divided: of ``max_bits + 1`` pieces that
+all bits are dealt to, near fingerprints share at least one, so each is filed under every piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +32,7 @@ from tidepool.session import written
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
+MOST_IN_FILE = 1 << 12
 PIVOTS = np.random.default_rng(SEED).integers(0, 2**64, 16, np.uint64)
 
 
@@ -84,18 +86,28 @@ def near_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, max_bits: int, most_in_file: int = MOST_IN_FILE) -> DataFrame:
     """Links (high, low) that join every group of near fingerprints.
 
     ``prints`` has one row per distinct ``fingerprint``."""
-    blocks = 2 * max_bits
+    blocks, tasks = 2 * max_bits, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = [64 * i // blocks for i in range(blocks + 1)]
     block_masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(block_masks, max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    filed = prints.select("fingerprint", F.explode(F.array_distinct(F.array(
-        *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed]))).alias("file"))
-    files = filed.groupBy("file").agg(F.collect_list("fingerprint").alias("prints")).where("size(prints) > 1")
+
+    def filed_by(masks: list[int]) -> Column:
+        bits = [F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks]
+        return F.array(*bits)
+
+    chosen = filed_by([sum(half) for half in combinations(block_masks, max_bits)])
+    filed = prints.select("fingerprint").repartition(tasks, "fingerprint").select(
+        "fingerprint", F.explode(F.array_distinct(chosen)).alias("file"))
+    large = filed.groupBy("file").count().where(F.col("count") > most_in_file).select("file")
+    pieces = filed_by([sum(1 << bit for bit in range(i, 64, max_bits + 1)) for i in range(max_bits + 1)])
+    divided = filed.join(large, "file", "left_semi").select("fingerprint", "file", F.posexplode(pieces).alias("piece", "bits"))
+    whole = filed.join(large, "file", "left_anti").groupBy("file")
+    parts = divided.repartition(tasks, "file", "piece", "bits").groupBy("file", "piece", "bits")
+    files = reduce(DataFrame.union, [group.agg(F.collect_list("fingerprint").alias("prints")).select("prints")
+                                     for group in (whole, parts)]).where("size(prints) > 1")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
