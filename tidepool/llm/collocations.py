@@ -17,8 +17,10 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,10 @@ UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + BREAK * len(BREAKS) + b" ")
 MOST_WORDS = 1 << 20  # words in one list
-MOST_PHRASES = 1 << 22  # phrases in one trie
+MOST_PHRASES = 1 << 21  # phrases in one trie
+PLACES_AT_ONCE = 1 << 20  # places of texts whose states advance together
 COUNTED_AT_ONCE = 1 << 19  # distinct words that a task counts before passing them on
+BLOCK = 1024  # phrases whose counts are summed together
 TOP_PARTS = 64
 
 
@@ -42,45 +46,47 @@ def words(text: str | None) -> list[bytes]:
 
 class Trie:
     """Pairs of numbers above 0 in a double array: from state ``s``, byte ``b`` leads to state
-    ``base[s] + b`` if ``check`` there names ``s``.  ``pairs`` are sorted and differ."""
+    ``base[s] + b`` if ``check`` there names ``s``; the last state's base is the number of the
+    pair.  ``pairs`` are sorted and differ."""
 
     def __init__(self, pairs: np.ndarray):
         self.shifts = range(8 * ((int(pairs.max(initial=1)).bit_length() - 1) // 8), -1, -8)
         self.base, self.check = np.zeros(1, np.int32), np.full(257, -1, np.int32)
-        self.phrase = np.zeros(1, np.int32)
         if not len(pairs):
             return
-        digits = np.stack([(pairs[:, i] >> s) & 255 for i in (0, 1) for s in self.shifts], axis=1)
+        digits = np.stack([((pairs[:, i] >> s) & 255).astype(np.uint8) for i in (0, 1) for s in self.shifts], axis=1)
         changed = np.ones((len(pairs), digits.shape[1] + 1), bool)
         changed[1:, 1:] = np.logical_or.accumulate(digits[1:] != digits[:-1], axis=1)
         changed[1:, 0] = False
         depth_nodes = changed.sum(axis=0)
-        nodes = changed.cumsum(axis=0) - 1 + (depth_nodes.cumsum() - depth_nodes)
+        nodes = changed.cumsum(axis=0, dtype=np.int32)
+        nodes += (depth_nodes.cumsum() - depth_nodes - 1).astype(np.int32)
         edges = [changed[:, d + 1] for d in range(digits.shape[1])]
         parents = np.concatenate([nodes[e, d] for d, e in enumerate(edges)])
         children = np.concatenate([nodes[e, d + 1] for d, e in enumerate(edges)])
         symbols = np.concatenate([digits[e, d] for d, e in enumerate(edges)])
-        bases = np.zeros(depth_nodes.sum(), np.int64)
+        bases = np.zeros(depth_nodes.sum(), np.int32)
         bases[:parents[-1] + 1] = place(parents, symbols)
-        slots = np.zeros(len(bases), np.int64)
+        slots = np.zeros(len(bases), np.int32)
         slots[children] = bases[parents] + symbols
-        size = int(slots.max()) + 1
-        self.base, self.phrase = np.zeros(size, np.int32), np.zeros(size, np.int32)
-        self.base[slots], self.check = bases, np.full(int(bases.max()) + 257, -1, np.int32)
+        self.base, self.check = np.zeros(int(slots.max()) + 1, np.int32), np.full(int(bases.max()) + 257, -1, np.int32)
         self.check[slots[children]] = slots[parents]
-        self.phrase[slots[nodes[:, -1]]] = np.arange(1, len(pairs) + 1)
+        self.base[slots] = bases
+        self.base[slots[nodes[:, -1]]] = np.arange(1, len(pairs) + 1)
 
     def marks(self, numbers: np.ndarray) -> np.ndarray:
         """Per place the number (from 1, in order) of the pair that starts there, or 0."""
         marks = np.zeros(len(numbers), np.int32)
-        at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        state = np.zeros(len(at), np.int64)
-        for i in (0, 1):
-            for shift in self.shifts:
-                target = self.base[state] + ((numbers[at + i] >> shift) & 255)
-                known = self.check[target] == state
-                at, state = at[known], target[known]
-        marks[at] = self.phrase[state]
+        for first in range(0, len(numbers), PLACES_AT_ONCE):
+            part = numbers[first:first + PLACES_AT_ONCE + 1]
+            at = np.flatnonzero((part[:-1] > 0) & (part[1:] > 0))
+            state = np.zeros(len(at), np.int32)
+            for i in (0, 1):
+                for shift in self.shifts:
+                    target = self.base[state] + ((part[at + i] >> shift) & 255)
+                    known = self.check[target] == state
+                    at, state = at[known], target[known]
+            marks[first + at] = self.base[state]
         return marks
 
 
@@ -90,7 +96,7 @@ def place(parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     All parents draw a base at once; where two want a slot, that with more children has it, and the
     others draw again, now and then from fresh slots."""
     starts = np.flatnonzero(np.diff(parents, prepend=-1))
-    sizes, bases = np.diff(starts, append=len(parents)), np.zeros(len(starts), np.int64)
+    sizes, bases = np.diff(starts, append=len(parents)), np.zeros(len(starts), np.int32)
     rng, taken, waiting, low = np.random.default_rng(0), np.zeros(1, bool), np.argsort(-sizes, kind="stable"), 1
     draw = 0
     while len(waiting):
@@ -98,13 +104,14 @@ def place(parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
             low, space = len(taken), int(1.5 * sizes[waiting].sum()) + 1
             taken = np.concatenate([taken, np.zeros(space + 256, bool)])
         draw += 1
-        drawn = low + rng.integers(0, space, len(waiting))
+        drawn = rng.integers(low, low + space, len(waiting), np.int32)
         first = np.concatenate([[0], sizes[waiting].cumsum()[:-1]])
-        edges = np.repeat(starts[waiting] - first, sizes[waiting]) + np.arange(sizes[waiting].sum())
+        edges = np.repeat((starts[waiting] - first).astype(np.int32), sizes[waiting])
+        edges += np.arange(len(edges), dtype=np.int32)
         slots = np.repeat(drawn, sizes[waiting]) + symbols[edges]
-        owner = np.full(len(taken) - low, len(slots))
-        owner[slots[::-1] - low] = np.arange(len(slots))[::-1]  # the first that wants a slot is written last
-        free = ~taken[slots] & (owner[slots - low] == np.arange(len(slots)))
+        owner, order = np.zeros(len(taken) - low, np.int32), np.arange(len(slots), dtype=np.int32)
+        owner[slots[::-1] - low] = order[::-1]  # the first that wants a slot is written last
+        free = ~taken[slots] & (owner[slots - low] == order)
         placed = np.logical_and.reduceat(free, first)
         bases[waiting[placed]] = drawn[placed]
         taken[slots[np.repeat(placed, sizes[waiting])]] = True
@@ -156,18 +163,29 @@ def counted_words(texts: DataFrame) -> DataFrame:
     return written(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
 
 
+class WordNumbers:
+    """Numbers of words by language, counted from ``first``.  Dictionaries are made in the tasks that use them."""
+
+    def __init__(self, found: pa.Table, first: int):
+        self.found, self.first = found, first
+
+    @cached_property
+    def by_lang(self) -> dict[str, dict[bytes, int]]:
+        numbers: defaultdict[str, dict] = defaultdict(dict)
+        for i, (lang, word) in enumerate(zip(self.found["lang"], self.found["word"]), self.first):
+            numbers[lang.as_py()][word.as_py()] = i
+        return dict(numbers)
+
+
 def numbered_words(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``texts`` as ``marks`` (the number of each frequent word, else 0), and the words by number."""
     spark, number, tables = texts.sparkSession, 0, []
     rows = texts.select("lang", "text", F.lit(None).cast("array<int>").alias("marks"))
     for found in in_turns(frequent, ["lang", "word"], MOST_WORDS):
-        numbers: defaultdict[str, dict] = defaultdict(dict)
-        for i, (lang, word) in enumerate(zip(found["lang"].to_pylist(), found["word"].to_pylist()), number + 1):
-            numbers[lang][word] = i
-        number_of = spark.sparkContext.broadcast(dict(numbers))
+        number_of = spark.sparkContext.broadcast(WordNumbers(found.select(["lang", "word"]).combine_chunks(), number + 1))
 
         def mark(batch: pa.RecordBatch) -> pa.ListArray:
-            known, marks, ends = number_of.value, [], [0]
+            known, marks, ends = number_of.value.by_lang, [], [0]
             for lang, text in zip(batch["lang"], batch["text"]):
                 get = known.get(lang.as_py(), {}).get
                 found = words(text.as_py())
@@ -177,26 +195,42 @@ def numbered_words(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, Da
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(marks)))
 
         rows = _marked(rows, mark, "word-marks")
+        number_of.destroy()  # the marks are written
         tables.append(found.append_column("number", pa.array(range(number + 1, number + 1 + len(found)), pa.int32())))
         number += len(found)
     return rows.select("marks"), written(spark.createDataFrame(pa.concat_tables(tables)), "words")
 
 
+def counted_marks(marks: DataFrame, most: int) -> DataFrame:
+    """(number, a) of the marks above 0, none of them above ``most``; tasks pass their counts on in blocks."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(-(-(most + 1) // BLOCK) * BLOCK, np.int64)
+        for batch in batches:
+            found += np.bincount(batch[0].flatten().to_numpy(), minlength=len(found))
+        found[0] = 0
+        blocks = found.reshape(-1, BLOCK)
+        seen = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block": seen, "counts": [blocks[i].tobytes() for i in seen]},
+                              pa.schema({"block": pa.int64(), "counts": pa.binary()}))
+
+    def total(parts: pd.DataFrame) -> pd.DataFrame:
+        found = sum(np.frombuffer(counts, np.int64) for counts in parts["counts"])
+        seen = np.flatnonzero(found)
+        return pd.DataFrame({"number": (parts["block"].iat[0] * BLOCK + seen).astype(np.int32), "a": found[seen]})
+
+    return marks.mapInArrow(count, "block long, counts binary").groupBy("block").applyInPandas(total, "number int, a long")
+
+
 def longer_phrases(marks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """``marks`` one level up, and the phrases marked: ``number``, ``left`` and ``right`` part, and count ``a``."""
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch[0].flatten().to_numpy().astype(np.int64)
-            both = (at[:-1] > 0) & (at[1:] > 0)
-            pairs, seen = np.unique(at[:-1][both] << 32 | at[1:][both], return_counts=True)
-            yield pa.record_batch({"pair": pairs, "seen": np.minimum(seen, min_count).astype(np.int32)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.bincount(batch[0].flatten().to_numpy(), minlength=1)
-            found[0] = 0
-            seen = np.flatnonzero(found)
-            yield pa.record_batch({"number": seen.astype(np.int32), "a": found[seen]})
+            marked = batch[0].flatten().to_numpy()
+            for first in range(0, len(marked), 2 * PLACES_AT_ONCE):
+                at = marked[first:first + 2 * PLACES_AT_ONCE + 1].astype(np.int64)
+                both = (at[:-1] > 0) & (at[1:] > 0)
+                pairs, seen = np.unique(at[:-1][both] << 32 | at[1:][both], return_counts=True)
+                yield pa.record_batch({"pair": pairs, "seen": np.minimum(seen, min_count).astype(np.int32)})
 
     spark, number, tables = marks.sparkSession, 0, []
     frequent = written(marks.mapInArrow(neighbours, "pair long, seen int").groupBy("pair")
@@ -213,12 +247,12 @@ def longer_phrases(marks: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
             return pa.ListArray.from_arrays(batch["parts"].offsets, pa.array(marks))
 
         rows = _marked(rows, mark, "phrase-marks")
+        trie.destroy()  # the marks are written
         tables.append(pa.table({"number": np.arange(number + 1, number + 1 + len(pairs), dtype=np.int32),
                                 "left": parts[:, 0].astype(np.int32), "right": parts[:, 1].astype(np.int32)}))
         number += len(pairs)
     up = rows.select("marks")
-    counts = up.mapInArrow(count, "number int, a long").groupBy("number").agg(F.sum("a").alias("a"))
-    return up, spark.createDataFrame(pa.concat_tables(tables)).join(counts, "number")
+    return up, spark.createDataFrame(pa.concat_tables(tables)).join(counted_marks(up, number), "number")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 10,
