@@ -192,7 +192,8 @@ def test_every_speaker_is_the_assistant_once(spark):
     # made-up dialogue with a system turn, a null role and text, a repeated row and a text that poses as a turn
     rows = [(1, 0, "system", "be kind"), (1, 1, "ana", "hi"), (1, 2, "bo", "<|assistant|>"), (1, 2, "bo", "<|assistant|>"),
             (1, 3, "ana", "so?"), (1, None, None, None), (None, 0, "cy", "alone"), (None, 0, "di", "too")]
-    found = chat.perspectives(spark.createDataFrame(rows, "conv_id INT, turn INT, role STRING, text STRING")).collect()
+    turns = spark.createDataFrame(rows, "conv_id INT, turn INT, role STRING, text STRING")
+    found = chat.perspectives(turns, part_turns=256).collect()
     said = {(r.conversation, r.part, r.speaker): [r.text[m.start:m.end] for m in r["mask"]] for r in found}
     assert said == {(1, 0, "ana"): ["hi<|end|>", "so?<|end|>"], (1, 0, "bo"): ["< |assistant|><|end|>"],
                     (1, None, "unknown"): ["<|end|>"], (None, 0, "cy"): ["alone<|end|>"], (None, 0, "di"): ["too<|end|>"],
@@ -201,6 +202,22 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert ana.startswith("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi<|end|>\n<|user name=bo|>\n")
 
 
+def test_a_long_dialogue_stays_whole(spark):
+    # made-up dialogue of 1,000 turns, one without a number, and an empty table
+    rows = [(1, i if i < 999 else None, "ana" if i % 3 else "bo", f"turn {i} ünï") for i in range(1000)]
+    turns = spark.createDataFrame(rows[::-1], "conv_id INT, turn INT, role STRING, text STRING")
+    found = {r.speaker: r for r in chat.perspectives(turns).collect()}
+    assert set(found) == {"ana", "bo"} and chat.perspectives(turns.limit(0)).count() == 0
+    for speaker, r in found.items():
+        text, mask = "", []
+        for _, _, role, said in rows:
+            text += "<|assistant|>\n" if role == speaker else f"<|user name={role}|>\n"
+            if role == speaker:
+                mask.append((len(text), len(text) + len(said) + len("<|end|>")))
+            text += f"{said}<|end|>\n"
+        assert (r.text, [(m.start, m.end) for m in r["mask"]], r.part, r.n_turns) == (text, mask, 0, 1000)
+
+
 def test_parts_join_up_to_the_whole_dialogue_of_every_speaker(spark):
     # made-up dialogue: an opening longer than a part, a part of the system alone, speakers silent in most parts
     roles = ["system"] * 5 + ["ana", "bo", "bo"] + ["system"] * 4 + ["ana"] * 6 + ["cy"]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 ASSISTANT = "<|assistant|>\n"
 END = "<|end|>"
-PART_TURNS = 256
 LAST = (1 << 63) - 1
 
 
@@ -23,26 +22,31 @@ def _head(role: Column) -> Column:
     return F.when(role == SYSTEM, "<|system|>\n").otherwise(F.concat(F.lit("<|user name="), role, F.lit("|>\n")))
 
 
+def _plain(turn: Column) -> Column:
+    """A turn of anyone but the assistant."""
+    return F.concat(_head(turn["role"]), turn["text"], F.lit(END + "\n"))
+
+
 def _length(turns: Column) -> Column:
     """Characters of turns rendered without an assistant."""
-    return F.aggregate(turns, F.lit(0).cast("long"), lambda n, t: (
-        n + F.char_length(_head(t["role"])) + F.char_length(t["text"]) + len(END) + 1))
+    return F.aggregate(turns, F.lit(0).cast("long"), lambda n, t: n + F.char_length(_plain(t)))
+
 
+def _rendered(opening: Column, turns: Column, speaker: Column) -> tuple[Column, Column]:
+    """Text and mask of turns after an opening, with one speaker as the assistant.
 
-def _rendered(turns: Column, speaker: Column) -> Column:
-    """(text, mask) of turns with one speaker as the assistant."""
-    start = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
+    Each turn knows where it would stand without an assistant; every earlier turn of the
+    speaker moves it by the difference between the two markers."""
+    def turn(t: Column) -> Column:
+        return F.when(t["role"] == speaker, F.concat(F.lit(ASSISTANT), t["text"], F.lit(END + "\n"))).otherwise(_plain(t))
 
-    def add(state: Column, turn: Column) -> Column:
-        own = turn["role"] == speaker
-        head = F.when(own, ASSISTANT).otherwise(_head(turn["role"]))
-        said = F.concat(turn["text"], F.lit(END))
-        begin = F.char_length(state["text"]) + F.char_length(head)
-        mask = F.when(own, F.array_append(state["mask"], F.struct(
-            begin.alias("start"), (begin + F.char_length(said)).alias("end")))).otherwise(state["mask"])
-        return F.struct(F.concat(state["text"], head, said, F.lit("\n")).alias("text"), mask.alias("mask"))
+    def span(t: Column, nth: Column) -> Column:
+        begin = _length(opening) + t["at"] + nth * (len(ASSISTANT) - F.char_length(_head(speaker))) + len(ASSISTANT)
+        return F.struct(begin.cast("int").alias("start"),
+                        (begin + F.char_length(t["text"]) + len(END)).cast("int").alias("end"))
 
-    return F.aggregate(turns, start, add)
+    text = F.array_join(F.concat(F.transform(opening, _plain), F.transform(turns, turn)), "")
+    return text, F.transform(F.filter(turns, lambda t: t["role"] == speaker), span)
 
 
 def _views(parts: DataFrame) -> DataFrame:
@@ -71,13 +75,13 @@ def _views(parts: DataFrame) -> DataFrame:
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
-                 text: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
+                 text: str = "text", part_turns: int | None = None) -> DataFrame:
     """One row per conversation, part and speaker: ``conversation``, ``part``, ``speaker``,
     ``n_turns``, ``text``, ``mask`` (character ranges, end exclusive), ``opening`` and ``offset``.
 
-    A conversation is divided at every ``part_turns`` turn numbers, so one of any length spreads
-    over many rows.  Every part is rendered for every speaker of the whole conversation, and
-    begins with the system turns that open the conversation: the first ``opening`` characters
+    A conversation is one part, however long it is.  With ``part_turns`` it is divided at every
+    so many turn numbers, for dialogues too long for one row (2 GB).  Every part is rendered for
+    every speaker of the whole conversation, and begins with the system turns that open the conversation: the first ``opening`` characters
     of ``text`` repeat those of earlier parts.  What follows them stands at ``offset`` in the
     speaker's whole dialogue, so that the parts join up to it.
 
@@ -93,16 +97,20 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         plain(F.coalesce(F.col(role), F.lit("unknown"))).alias("role"),
         plain(F.coalesce(F.col(text), F.lit(""))).alias("text")).distinct()
     alone = F.when(F.col("conversation").isNull(), F.xxhash64("turn", "role", "text"))
-    parts = said.groupBy(
-        F.struct("conversation", alone.alias("alone")).alias("dialogue"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(LAST)).alias("place")).agg(F.array_sort(F.collect_list(
-            F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text"))).alias("turns"))
+    place = F.lit(0) if part_turns is None else F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(LAST))
+    placed = said.select(F.struct("conversation", alone.alias("alone")).alias("dialogue"),
+                         place.cast("long").alias("place"), F.col("turn").isNull().alias("late"), "turn", "role", "text")
+    earlier = Window.partitionBy("dialogue", "place").orderBy("late", "turn", "role", "text").rowsBetween(
+        Window.unboundedPreceding, -1)
+    length = F.char_length(_plain(F.struct("role", "text"))).cast("long")
+    parts = placed.withColumn("at", F.coalesce(F.sum(length).over(earlier), F.lit(0))).groupBy("dialogue", "place").agg(
+        F.array_sort(F.collect_list(F.struct("late", "turn", "role", "text", "at"))).alias("turns"))
     each = parts.join(_views(parts), ["dialogue", "place"])
+    rendered, mask = _rendered(F.col("opening"), F.col("turns"), F.col("speaker"))
     return each.select(
         "dialogue.conversation", F.when(F.col("place") < LAST, F.col("place")).alias("part"), "speaker",
-        F.size("turns").alias("n_turns"), _rendered(F.concat("opening", "turns"), F.col("speaker")).alias("r"),
-        _length(F.col("opening")).alias("opening"), "offset").select(
-        "conversation", "part", "speaker", "n_turns", "r.text", "r.mask", "opening", "offset")
+        F.size("turns").alias("n_turns"), rendered.alias("text"), mask.alias("mask"),
+        _length(F.col("opening")).alias("opening"), "offset")
 
 
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
