@@ -50,6 +50,26 @@ def test_cascade_keeps_the_same_rows_in_any_order(odd):
     assert quality.accepted(odd.limit(0)).count() == 0
 
 
+def test_rejected_documents_do_not_reach_later_rules(spark, odd):
+    reached = quality.Rule("reached", lambda m: F.when(
+        m["n_stuttered"] + m["n_words"] < 20, F.raise_error(F.lit("looked at a rejected document")).cast("boolean")).otherwise(False))
+    rules = [*quality.BASE_RULES, reached]
+    found = [r.rejected_by for r in quality.measured(odd, rules=rules).collect()]
+    assert found == [r[0] for r in odd.select(quality.rejected_by(F.col("text"), rules)).collect()]
+    assert "few_words" in found and "repeated_words" in found
+    with pytest.raises(Exception, match="looked at a rejected document"):
+        quality.measured(odd, rules=rules[::-1]).collect()
+
+
+def test_rules_catch_stuttering_broken_and_letterless_texts(spark):
+    # made-up junk that the base rules let pass, and a clean text
+    clean = " ".join(f"{a}{b}" for a in "abcdef" for b in "ghijk")
+    texts = {"stuttering": " ".join(f"{w} {w} {w}" for w in clean.split()), "few_letters": " ".join(map(str, range(100, 150))),
+             "broken_characters": clean.replace("a", "a\ufffd"), None: clean}
+    rows = spark.createDataFrame([(t, name) for name, t in texts.items()], "text STRING, want STRING")
+    assert all(r.want == r.found for r in rows.withColumn("found", quality.rejected_by(F.col("text"), quality.RULES)).collect())
+
+
 def test_all_tasks_read_documents_for_the_sample(spark):
     text = F.udf(lambda i: "one two" if TaskContext.get().partitionId() else "one")  # two words outside the first task
     docs = spark.range(0, 400, 1, 4).select(text("id").alias("text"))
