@@ -1,8 +1,8 @@
 """Toxicity scores by weak supervision.
 
 Many voters look at a text, each for one word (lexicon) or one way that words begin
-(pattern).  Besides a short given lexicon they are mined from labelled documents.  A
-generative label model then estimates, without looking at the labels again, how often
+(pattern).  Besides a given lexicon they are mined from labelled documents.  One more voter
+speaks for clean texts: it fires where none of the others does.  A generative label model then estimates, without looking at the labels again, how often
 each voter fires on toxic and on clean texts and how voters that fire together overlap,
 and gives each training document a posterior.  A linear classifier trained on the
 posteriors scores every text.
@@ -21,8 +21,16 @@ from pyspark.sql import functions as F
 
 from tidepool.session import written
 
-#: Insults that vote without having been seen in labelled documents.
-LEXICON = ("idiot", "moron", "stupid", "scum", "trash", "loser", "pathetic", "worthless", "disgusting", "clown")
+#: Common insults and swear words of English, German, French and Spanish, which vote without
+#: having been seen in labelled documents.
+LEXICON = tuple("""
+    asshole bastard bitch bullshit crap cunt dickhead dumbass fool fuck fucking idiot imbecile jerk moron scum scumbag
+    shit slut stupid whore
+    arsch arschloch blödmann drecksau dummkopf fotze hurensohn idiotin miststück scheiße scheißkerl schlampe schwein
+    trottel vollidiot wichser
+    abruti bâtard con connard connasse crétin débile enculé imbécile merde ordure pute salaud salope
+    cabrón capullo estúpido gilipollas hijoputa idiota imbécil maricón mierda pendejo puta puto zorra
+    """.split())
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 8)
 CACHED_WORDS = 1 << 19
@@ -64,9 +72,11 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.nd
     """The probability that each document is toxic, from ``votes`` (documents x voters).
 
     Expectation maximisation over how often each voter fires on either class; a silent
-    voter abstains.  A voter counts less the more it fires together with others beyond
+    voter abstains, and where all are silent a voter for clean texts fires.  A voter counts less the more it fires together with others beyond
     what the class explains."""
-    toxic = np.where(votes.any(axis=1), 0.9, prior / 10)
+    any_vote = votes.any(axis=1)
+    votes = np.column_stack([votes, ~any_vote])
+    toxic = np.where(any_vote, 0.9, prior / 10)
     for _ in range(rounds):
         on_toxic = (toxic @ votes + 0.5) / (toxic.sum() + 1)
         on_clean = ((1 - toxic) @ votes + 0.01) / ((1 - toxic).sum() + 1)
@@ -82,7 +92,7 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.nd
     return toxic
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> np.ndarray:
+def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1e-5, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression on soft labels, the intercept last (Adam on all rows)."""
     rows = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
     weights, mean, square = np.zeros((3, rows.shape[1]))
@@ -119,7 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     """Fit the voters, the label model and the classifier.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their key, so
-    the cost of fitting does not grow.  Without any labelled document only the lexicon votes
+    the cost of fitting does not grow.  A document that is labelled twice counts twice, and
+    texts are read whole, however long.  Without any labelled document only the lexicon votes
     and the model scores by it."""
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), (F.col(label) > 0).cast("int").alias("toxic")).orderBy(
