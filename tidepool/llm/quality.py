@@ -67,6 +67,10 @@ def _n_stuttered(text: Column, words: Column) -> Column:
     return F.size(F.filter(pairs, lambda same: same)).cast("long")
 
 
+def _n_chars(text: Column) -> Column:
+    return F.coalesce(F.char_length(text), F.lit(0)).cast("long")
+
+
 #: What is reported about every document, each from the text and its words.
 MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words).cast("long"),
@@ -78,7 +82,7 @@ MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
 #: What only rules look at, taken from documents that are still alive.
 DETAILS: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_stuttered": _n_stuttered,
-    "n_letters": lambda text, words: F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}]")), F.lit(0)).cast("long"),
+    "n_letters": lambda text, words: (_n_chars(text) - _n_chars(F.regexp_replace(text, r"[\p{L}\p{M}]+", ""))),
     "n_broken": lambda text, words: F.coalesce(
         F.regexp_count(text, F.lit(r"[\x00-\x08\x0E-\x1F\x7F\uFFFD]")), F.lit(0)).cast("long"),
 }
