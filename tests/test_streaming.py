@@ -4,6 +4,7 @@ import datetime as dt
 
 from tidepool.plans.incremental import read_events
 from tidepool.plans.profiles import fold_changes
+from tidepool.plans.touchpoints import dedup_touchpoints, sessionize_touchpoints
 from tidepool.streaming import changes, touchpoints as st
 
 T0 = dt.datetime(2024, 1, 1, 10)
@@ -43,7 +44,8 @@ def test_stream_sessions_merge_late_events(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     spark.createDataFrame([ev(1, "a", 0), ev(2, "a", 50)], SCHEMA).coalesce(1).write.mode("append").parquet(src)
     st.start_sessionize(st.read_stream(spark, src), out, ck).awaitTermination()
-    assert [r.events for r in st.read_sessions(spark, out).collect()] == [1, 1]
+    assert [r.session_id for r in st.read_sessions(spark, out).collect()] == ["a#1"]  # the other may still go on
+    assert [r.events for r in st.read_sessions(spark, out, ended=True).collect()] == [1, 1]
     # a late event in the gap merges the two sessions
     later = [ev(3, "a", 25, 200), ev(9, "z", 60 * 300)]
     spark.createDataFrame(later, SCHEMA).coalesce(1).write.mode("append").parquet(src)
@@ -52,6 +54,42 @@ def test_stream_sessions_merge_late_events(spark, scratch):
     assert got == [("a#1", 3)]
 
 
+def test_an_earlier_arrival_moves_an_event_to_another_visitor(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    batches = [[ev(1, "a", 0, 30), ev(2, "c", 0), ev(3, "c", 10, 50)],
+               [ev(1, "b", 5, 20), ev(3, "c", 100, 40)],  # event 1 was b's, and event 3 an hour and a half later
+               [ev(1, "a", 0, 10)], [ev(1, "b", 5, 7)], [ev(1, "a", 0, 30)]]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        st.start_sessionize(st.read_stream(spark, src), out, ck).awaitTermination()
+        found = st.read_sessions(spark, out, ended=True)
+        seen.append(sorted((r.session_id, r.events) for r in found.collect()))
+    apart = [("c#1", 1), ("c#2", 1)]
+    assert seen == [[("a#1", 1), ("c#1", 2)], [("b#1", 1), *apart], [("a#1", 1), *apart], [("b#1", 1), *apart],
+                    [("b#1", 1), *apart]]
+    want = sessionize_touchpoints(dedup_touchpoints(spark.read.parquet(src)))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.select(*found.columns).collect()))
+
+
+def test_windows_are_written_once_when_final(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    hour = [T0 + dt.timedelta(hours=h) for h in range(6)]
+
+    def read(rows):
+        if rows:
+            spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        else:
+            st.mark_end(spark, src)
+        st.start_final_window_counts(st.read_stream(spark, src), out, ck, disorder_seconds=7200).awaitTermination()
+        return sorted((r.window_start, r.events) for r in spark.read.parquet(out).collect())
+
+    assert read([ev(1, "a", 70), ev(2, "a", 10), ev(2, "a", 15, 60)]) == []
+    assert read([ev(3, "a", 0), ev(1, "a", 70, 90), ev(4, "b", 185)]) == [(hour[0], 2)]
+    assert read([ev(5, "a", 66), ev(5, "a", 66)]) == [(hour[0], 2)]
+    assert read([]) == [(hour[0], 2), (hour[1], 2), (hour[3], 1)]
+
+
 def test_change_feed_never_goes_back_to_a_lower_seq(spark, scratch):
     schema = ("change_id BIGINT, source STRING, source_key STRING, op STRING, seq BIGINT, changed_at TIMESTAMP_NTZ, "
               "received_at TIMESTAMP_NTZ, email STRING, phone STRING, first_name STRING, last_name STRING, "
