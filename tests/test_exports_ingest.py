@@ -5,12 +5,13 @@ import pytest
 from hypothesis import given as hgiven, settings, strategies as st
 from pyspark.sql import functions as F
 
+from tidepool import fs
 from tidepool.lake import Lake
 from tidepool.plans.exports import create_latest_view, preview_latest
 from tidepool.sinks.files import export_csv, export_parquet_parts, read_csv
 from tidepool.sinks.jdbc import publish_jdbc, read_jdbc
 from tidepool.sources.files import (clone_table, create_table, ingest_dry_run, ingest_directory, ingest_file,
-                                    register_table, source_kind)
+                                    read_csv_union, register_table, source_kind)
 from tidepool.sources import given
 from tidepool.sources.snapshots import stored_as_of
 
@@ -208,3 +209,20 @@ def test_only_the_chosen_snapshot_is_opened(spark, scratch):
         assert len(df.inputFiles()) == 1 and "Subquery" not in df._jdf.queryExecution().executedPlan().toString()
         assert df.select(F.input_file_name()).distinct().count() == 1
     assert stored_as_of(lake, "d", "t", "2023-12-31").count() == 0
+
+
+def test_register_a_path_with_quotes(spark, scratch):
+    lake = Lake.for_job(spark, "quotes")
+    path = f"{scratch}/ana's files"
+    spark.range(3).write.parquet(path)
+    assert spark.table(register_table(lake, "d", "t", path)).count() == 3
+
+
+def test_csv_header_of_two_megabytes(spark, scratch):
+    long_name = "x" * (2 << 20)
+    path = f"{scratch}/wide.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f"\ufeffa,{long_name}\n1,2\n")
+    assert fs.first_line(spark, path) == f"a,{long_name}"
+    found = read_csv_union(spark, [path])
+    assert [len(c) for c in found.columns] == [1, 2 << 20] and [tuple(r) for r in found.collect()] == [(1, 2)]

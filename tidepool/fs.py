@@ -88,18 +88,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toUri().toString()
 
 
-def first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
-    """The first line of a text file (at most ``limit`` bytes read), without
-    its line break or a leading byte-order mark."""
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, however long, without its line break or a leading
+    byte-order mark."""
     fs, p = _path(spark, path)
-    stream = fs.open(p)
+    java = spark._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        buf = bytearray()
-        while len(buf) < limit:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
-            buf.append(b)
+        return (reader.readLine() or "").lstrip("\ufeff")
     finally:
-        stream.close()
-    return bytes(buf).decode("utf-8", errors="replace").rstrip("\r").lstrip("\ufeff")
+        reader.close()

@@ -83,7 +83,8 @@ def register_table(lake: Lake, dataset: str, table: str, path: str, zone: str |
     every partition is discovered at registration."""
     lake.ensure_database(dataset, groups)
     name = lake.name(dataset, table, groups)
-    lake.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    lake.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     if lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
             F.col("col_name") == "# Partition Information").limit(1).count():
         lake.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -211,11 +212,9 @@ def read_csv_union(spark: SparkSession, paths: list[str], null_value: str | None
     are read by one scan; columns appear in first-seen order.  A column is
     typed where all files agree on its type; it stays text where they don't,
     or where a number has leading zeros, as codes do."""
-    import csv as _csv
-    groups: dict[tuple, list[str]] = {}
+    groups: dict[str, list[str]] = {}
     for p in sorted(paths):
-        header = tuple(next(_csv.reader([fs.first_line(spark, p)]), []))
-        groups.setdefault(header, []).append(p)
+        groups.setdefault(fs.first_line(spark, p), []).append(p)
     options = csv_options(null_value)
     inferred = [spark.read.options(**options, inferSchema=True).csv(group).schema for group in groups.values()]
     texts = union_all([spark.read.options(**options).csv(group) for group in groups.values()])
