@@ -226,3 +226,16 @@ def test_csv_header_of_two_megabytes(spark, scratch):
     assert fs.first_line(spark, path) == f"a,{long_name}"
     found = read_csv_union(spark, [path])
     assert [len(c) for c in found.columns] == [1, 2 << 20] and [tuple(r) for r in found.collect()] == [(1, 2)]
+
+
+def test_directory_of_files_with_either_line_end(spark, scratch):
+    os.makedirs(f"{scratch}/up/t")
+    texts = {"lf": 'id,note\n1,"a\nb"\n', "crlf": 'id,note\r\n2,"c\r\nd"\r\n3,e\r\n', "marked": "\ufeffid,note\r\n4,f\r\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/up/t/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    lake = Lake(spark, f"{scratch}/lake", catalog_prefix="tends")
+    ingest_directory(lake, "d", f"{scratch}/up")
+    back = lake.read("d", "t")
+    assert back.columns == ["id", "note"]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a\nb"), (2, "c\nd"), (3, "e"), (4, "f")]

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from tidepool.sources.parts import order_parts, read_table_frame, union_parts
+from tidepool.sources.parts import order_parts, part_layouts, read_table_frame, union_parts
 
 
 def _write(spark, path, rows, schema):
@@ -109,3 +109,48 @@ def test_decimals_widen_to_one_that_holds_both(spark, scratch):
     df = union_parts(spark, [p0, p1])
     assert df.schema["v"].dataType.simpleString() == "decimal(12,4)"
     assert sorted(r.v for r in df.collect()) == [Decimal("0.0001"), Decimal("12345678.9000")]
+
+
+def test_decimals_too_wide_for_both_keep_every_digit_as_text(spark, scratch):
+    whole, fraction = Decimal("9" * 30), Decimal("0." + "7" * 20)
+    p0 = _write(spark, f"{scratch}/p0", [(whole,)], "v DECIMAL(30,0)")
+    p1 = _write(spark, f"{scratch}/p1", [(fraction,)], "v DECIMAL(20,20)")
+    assert sorted(r.v for r in union_parts(spark, [p0, p1]).collect()) == [str(fraction), str(whole)]
+
+
+def test_many_parts_are_opened_by_few_jobs_and_leave_the_session_as_it_was(spark, scratch):
+    folder = f"{scratch}/many"
+    os.makedirs(folder)
+    stamp = pd.to_datetime(["2024-01-01 00:00:00.000000001"])
+    for i in range(600):
+        pdf = pd.DataFrame({"v": [i]})
+        if i % 2:
+            pdf["ts"] = stamp
+        pdf.to_parquet(f"{folder}/t.{i}.parquet", index=False)
+    settings_before = dict(spark.conf.getAll)
+    spark.sparkContext.setJobGroup("open parts", "open parts")
+    try:
+        df = read_table_frame(spark, folder, "t")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("open parts")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 6
+    assert dict(spark.conf.getAll) == settings_before
+    assert df.sparkSession is spark
+    rows = df.collect()
+    assert sorted((r.ordinal, r.v) for r in rows) == [(i, i) for i in range(600)]
+    assert sum(r.ts is not None for r in rows) == 300
+
+
+def test_parts_with_equal_columns_form_one_group_and_others_their_own(spark, scratch):
+    same = [_write(spark, f"{scratch}/s{i}", [(i,)], "v INT") for i in range(2)]
+    other = _write(spark, f"{scratch}/o", [(1,)], "v BIGINT")
+    missing = f"{scratch}/absent.parquet"
+    groups = [paths for paths, _ in part_layouts(spark, [same[0], other, missing, same[1]]).values()]
+    assert groups == [same, [other], [missing]]
+
+
+def test_column_names_with_dots_are_read(spark, scratch):
+    p0 = _write(spark, f"{scratch}/p0", [(1,)], "`a.b` INT")
+    p1 = _write(spark, f"{scratch}/p1", [(2,)], "`a.b` BIGINT")
+    assert sorted(tuple(r) for r in union_parts(spark, [p0, p1]).collect()) == [(1,), (2,)]

@@ -89,12 +89,11 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, however long, without its line break or a leading
-    byte-order mark."""
+    """The first line of a UTF-8 text file, however long, without its line feed or a leading
+    byte-order mark.  A carriage return at its end stays, to tell CRLF files by."""
     fs, p = _path(spark, path)
-    java = spark._jvm.java.io
-    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    lines = spark._jvm.java.util.Scanner(fs.open(p), "UTF-8").useDelimiter("\n|(?<=\r)")
     try:
-        return (reader.readLine() or "").lstrip("\ufeff")
+        return lines.next().lstrip("\ufeff") if lines.hasNext() else ""
     finally:
-        reader.close()
+        lines.close()

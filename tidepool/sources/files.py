@@ -211,22 +211,28 @@ def read_csv_union(spark: SparkSession, paths: list[str], null_value: str | None
     """CSV files of one table, unioned by header name: files sharing a header
     are read by one scan; columns appear in first-seen order.  A column is
     typed where all files agree on its type; it stays text where they don't,
-    or where a number has leading zeros, as codes do."""
+    or where a number has leading zeros, as codes do.  Lines may end in LF or
+    CRLF; in CRLF files, line breaks inside fields become LF."""
     groups: dict[str, list[str]] = {}
     for p in sorted(paths):
         groups.setdefault(fs.first_line(spark, p), []).append(p)
-    options = csv_options(null_value)
-    inferred = [spark.read.options(**options, inferSchema=True).csv(group).schema for group in groups.values()]
-    texts = union_all([spark.read.options(**options).csv(group) for group in groups.values()])
+
+    def options(header: str) -> dict:
+        found = csv_options(null_value)
+        if header.endswith("\r"):
+            del found["lineSep"]
+        return found
+
+    inferred = {h: spark.read.options(**options(h), inferSchema=True).csv(g).schema for h, g in groups.items()}
+    texts = union_all([spark.read.options(**options(h)).csv(g) for h, g in groups.items()])
     coded = texts.agg(*[F.max(F.col(quote(c)).rlike("^[+-]?0[0-9]")).alias(c) for c in texts.columns]).first()
 
     def kind(column: str) -> DataType:
-        found, *others = {s[column].dataType for s in inferred if column in s.names}
+        found, *others = {s[column].dataType for s in inferred.values() if column in s.names}
         return StringType() if others or isinstance(found, NumericType) and coded[column] else found
 
-    return union_all([spark.read.options(**options).schema(
-        StructType([StructField(c, kind(c)) for c in schema.names])).csv(group)
-        for schema, group in zip(inferred, groups.values())])
+    return union_all([spark.read.options(**options(h)).schema(
+        StructType([StructField(c, kind(c)) for c in inferred[h].names])).csv(g) for h, g in groups.items()])
 
 
 def ingest_directory(lake: Lake, dataset: str, root: str, table_details: dict | None = None,

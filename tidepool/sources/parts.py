@@ -2,22 +2,29 @@
 name, and optionally number the rows 0..n-1 in part order.
 
 Parts are ``<table>.<i>.parquet`` files ordered by the number ``i``
-(2 before 10), else by path.  Part schemas are read from the file footers
-(metadata); parts sharing a schema are read by one scan, so there is one scan
-per distinct schema, never one per file.  Row ordinals come from each file's
+(2 before 10), else by path.  Spark tasks read the parts' footers; parts with
+the same columns are read by one scan, so there is one scan per distinct
+layout, never one per file.  Row ordinals come from each file's
 ``_metadata.row_index`` plus the row counts of all earlier parts, a table of
 one row per part, so no window ever sees the data rows."""
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote as escaped
 
+import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-                               LongType, ShortType, StringType, StructField, StructType, TimestampNTZType)
+                               LongType, ShortType, StringType, StructField, StructType)
 
 from tidepool import fs
+from tidepool.lake import quote
 
 INDEX_COLUMN = re.compile(r"^__index_level_\d+__$")
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -36,8 +43,8 @@ def order_parts(paths: list[str]) -> list[str]:
 
 def widen(a: DataType, b: DataType) -> DataType:
     """The type a union by name gives two types: integers widen to the wider
-    integer, decimals to one that holds both, integer with fractional gives double, a number with anything
-    else gives string."""
+    integer, decimals to one that holds both (string where that takes over 38 digits), integer with
+    fractional gives double, a number with anything else gives string."""
     if a == b:
         return a
     if isinstance(a, INTEGRAL) and isinstance(b, INTEGRAL):
@@ -45,7 +52,8 @@ def widen(a: DataType, b: DataType) -> DataType:
         return max((a, b), key=lambda t: [order.index(type(t))][0])
     if isinstance(a, DecimalType) and isinstance(b, DecimalType):
         scale = max(a.scale, b.scale)
-        return DecimalType(min(38, scale + max(a.precision - a.scale, b.precision - b.scale)), scale)
+        digits = scale + max(a.precision - a.scale, b.precision - b.scale)
+        return DecimalType(digits, scale) if digits <= 38 else StringType()
     if isinstance(a, INTEGRAL + FRACTIONAL) and isinstance(b, INTEGRAL + FRACTIONAL):
         return DoubleType()
     return StringType()
@@ -67,7 +75,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     for f in schema.fields:
         if f.name in df.columns:
             src = df.schema[f.name].dataType
-            c = F.col(f.name)
+            c = F.col(quote(f.name))
             if src != f.dataType:
                 c = c.cast(f.dataType)
             cols.append(c.alias(f.name))
@@ -83,28 +91,57 @@ def list_parts(spark: SparkSession, folder: str, table: str | None = None) -> li
     return order_parts(paths)
 
 
-NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-
-
-def nanosecond_columns(path: str) -> list[str]:
-    """Columns stored as nanosecond timestamps (as pandas writes them), read
-    from the file footer; empty when the footer cannot be read here."""
+def read_footer(path: str) -> tuple[str | None, list[str]]:
+    """The columns of a Parquet file as a text to compare files by, and which of them are
+    nanosecond timestamps; (None, []) for storage that can only be read through Spark."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow.fs import FileSystem
+    uri = re.sub("^file:/+", "file:///", re.sub("^s3a:", "s3:", escaped(path, safe=":/@")))
     try:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        schema = pq.read_schema(path.replace("file:", "", 1) if path.startswith("file:") else path)
-    except Exception:
-        return []
-    return [f.name for f in schema if pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
-
-
-def part_schemas(spark: SparkSession, paths: list[str], threads: int = 16) -> list[StructType]:
-    """Footer schema of each part, read concurrently (metadata only)."""
-    from concurrent.futures import ThreadPoolExecutor
-    if len(paths) <= 1:
-        return [spark.read.parquet(p).schema for p in paths]
-    with ThreadPoolExecutor(max_workers=min(threads, len(paths))) as pool:
-        return list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+        storage, name = FileSystem.from_uri(uri)
+        with storage.open_input_file(name) as file:
+            footer = pq.read_metadata(file)
+    except (OSError, pa.ArrowException):
+        return None, []
+    written_by_spark = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+    columns = [footer.schema.column(i) for i in range(footer.num_columns)]
+    layout = [f"{c.path} {c.physical_type} {c.length} {c.logical_type} {c.max_definition_level} "
+              f"{c.max_repetition_level}" for c in columns]
+    nanos = [c.path for c in columns if c.path == c.name and "nanoseconds" in str(c.logical_type)]
+    return "\n".join([written_by_spark.decode(), *layout]), nanos
+
+
+def part_layouts(spark: SparkSession, paths: list[str], per_task: int = 256) -> dict[str, tuple[list[str], list[str]]]:
+    """The parts grouped by equal columns, as (paths, nanosecond columns) in part order.  One Spark
+    job reads all footers.  A part whose footer no task can read is a group by itself."""
+
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(16) as pool:
+            for batch in batches:
+                found = pool.map(read_footer, batch["path"])
+                yield pd.DataFrame([(n, *f) for n, f in zip(batch["part"], found)], columns=["part", "layout", "nanos"])
+
+    full = [p if re.match("[a-z][a-z0-9+.-]*:", p) else fs.qualify(spark, p) for p in paths]
+    tasks = -(-len(paths) // per_task)
+    rows = (spark.createDataFrame(list(enumerate(full)), "part INT, path STRING").repartition(tasks, "part")
+            .mapInPandas(footers, "part INT, layout STRING, nanos ARRAY<STRING>").collect())
+    groups: dict[str, tuple[list[str], list[str]]] = {}
+    for r in sorted(rows, key=lambda r: r.part):
+        key = paths[r.part] if r.layout is None else r.layout
+        groups.setdefault(key, ([], list(r.nanos)))[0].append(paths[r.part])
+    return groups
+
+
+def nanosecond_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that reads nanosecond timestamps, which Spark
+    otherwise refuses, as longs.  The caller's own session stays as it is."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    other.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return other
 
 
 def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None = None,
@@ -115,36 +152,30 @@ def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None
         if schema is None:
             raise ValueError("no parts and no schema")
         return spark.createDataFrame([], schema)
-    nanos = {p: nanosecond_columns(p) for p in paths}
-    if any(nanos.values()) and spark.conf.get(NANOS_AS_LONG, "false") != "true":
-        # Spark refuses nanosecond timestamps unless they are read as longs;
-        # the longs are turned back into timestamps below
-        spark.conf.set(NANOS_AS_LONG, "true")
-    by_schema: dict[str, tuple[StructType, list[str]]] = {}
-    for p, s in zip(paths, part_schemas(spark, paths)):
-        if nanos[p]:
-            s = StructType([StructField(f.name, TimestampNTZType(), True) if f.name in nanos[p] else f
-                            for f in s.fields])
-        key = s.json() + "|" + ",".join(nanos[p])
-        by_schema.setdefault(key, (s, []))[1].append(p)
-    target = merged_schema([s for s, _ in by_schema.values()])
-    frames = []
-    for s, group in by_schema.values():
-        ns = nanos[group[0]]
-        if ns:
-            df = spark.read.parquet(*group)
-            df = df.select(*[F.expr(f"timestampadd(MICROSECOND, `{c}` div 1000, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-                             .alias(c) if c in ns else F.col(f"`{c}`") for c in df.columns])
-        else:
-            df = spark.read.schema(s).parquet(*group)
-        extra = []
-        if with_file:
-            extra = [F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row_index")]
-        frames.append(conform(df, target).select("*", *extra) if extra else conform(df, target))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    groups = list(part_layouts(spark, paths).values())
+    readers = [(nanosecond_session(spark) if nanos else spark).read for _, nanos in groups]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(inheritable_thread_target(spark)(
+            lambda reader, group: reader.parquet(group[0][0]).schema), readers, groups))
+    alike: dict[tuple, list[str]] = {}
+    for (found, nanos), columns in zip(groups, schemas):
+        alike.setdefault((columns.json(), *nanos), []).extend(found)
+    scans = []
+    for (columns, *nanos), group in alike.items():
+        scan = ((nanosecond_session(spark) if nanos else spark).read
+                .schema(StructType.fromJson(json.loads(columns))).parquet(*group))
+        since_1970 = "timestampadd(MICROSECOND, {} div 1000, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+        file = [F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.row_index").alias("_row_index")] if with_file else []
+        scans.append(scan.select(*[F.expr(since_1970.format(quote(c))).alias(c) if c in nanos else F.col(quote(c))
+                                   for c in scan.columns], *file))
+    target = merged_schema([StructType([f for f in s.schema.fields if f.name not in ("_file", "_row_index")])
+                            if with_file else s.schema for s in scans])
+    if with_file:
+        target = target.add("_file", "string").add("_row_index", "long")
+    out = spark.createDataFrame([], target)  # makes the result belong to the caller's session
+    for scan in scans:
+        out = out.unionByName(conform(scan, target))
     return out
 
 
