@@ -9,7 +9,7 @@ marks each place with the phrase that starts there.  The marks are counted per t
 summed, and are the numbers that the next level starts from.
 
 Word lists and tries have a fixed greatest size.  Where there are more words or phrases,
-several take turns over the texts.
+several take turns over the texts, and the driver holds those of one turn only.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,7 @@ UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + BREAK * len(BREAKS) + b" ")
 MOST_WORDS = 1 << 20  # words in one list
-MOST_PHRASES = 1 << 21  # phrases in one trie
+MOST_PHRASES = 1 << 20  # phrases in one trie
 PLACES_AT_ONCE = 1 << 20  # places of texts whose states advance together
 COUNTED_AT_ONCE = 1 << 19  # distinct words that a task counts before passing them on
 BLOCK = 1024  # phrases whose counts are summed together
@@ -196,9 +196,10 @@ def numbered_words(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, Da
 
         rows = _marked(rows, mark, "word-marks")
         number_of.destroy()  # the marks are written
-        tables.append(found.append_column("number", pa.array(range(number + 1, number + 1 + len(found)), pa.int32())))
+        found = found.append_column("number", pa.array(range(number + 1, number + 1 + len(found)), pa.int32()))
+        tables.append(written(spark.createDataFrame(found), "words"))
         number += len(found)
-    return rows.select("marks"), written(spark.createDataFrame(pa.concat_tables(tables)), "words")
+    return rows.select("marks"), reduce(DataFrame.union, tables)
 
 
 def counted_marks(marks: DataFrame, most: int) -> DataFrame:
@@ -248,11 +249,12 @@ def longer_phrases(marks: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
 
         rows = _marked(rows, mark, "phrase-marks")
         trie.destroy()  # the marks are written
-        tables.append(pa.table({"number": np.arange(number + 1, number + 1 + len(pairs), dtype=np.int32),
-                                "left": parts[:, 0].astype(np.int32), "right": parts[:, 1].astype(np.int32)}))
+        tables.append(written(spark.createDataFrame(pa.table({
+            "number": np.arange(number + 1, number + 1 + len(pairs), dtype=np.int32),
+            "left": parts[:, 0].astype(np.int32), "right": parts[:, 1].astype(np.int32)})), "phrase-parts"))
         number += len(pairs)
     up = rows.select("marks")
-    return up, spark.createDataFrame(pa.concat_tables(tables)).join(counted_marks(up, number), "number")
+    return up, reduce(DataFrame.union, tables).join(counted_marks(up, number), "number")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 10,
