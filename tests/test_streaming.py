@@ -1,11 +1,13 @@
 """Streaming jobs fed from made-up files, stopped and restarted."""
 
 import datetime as dt
+import os
+from urllib.parse import unquote
 
 from tidepool.plans.incremental import read_events
 from tidepool.plans.profiles import fold_changes
 from tidepool.plans.touchpoints import dedup_touchpoints, sessionize_touchpoints
-from tidepool.streaming import changes, touchpoints as st
+from tidepool.streaming import changes, contacts, touchpoints as st
 
 T0 = dt.datetime(2024, 1, 1, 10)
 SCHEMA = ("touch_id BIGINT, customer_id BIGINT, anonymous_id STRING, channel STRING, event_name STRING, "
@@ -125,3 +127,27 @@ def test_incremental_runs_resume_after_an_uncommitted_run(spark, scratch):
     assert got == [(1, T0, "page_view"), (2, T0 + dt.timedelta(minutes=10), "page_view"),
                    (3, T0 + dt.timedelta(minutes=300), "page_view"), (4, T0 + dt.timedelta(minutes=600), "page_view")]
     assert incremental.last_mark(spark, runs)[1] == 2
+
+
+def test_lines_of_landed_files_are_numbered_across_blocks(spark, scratch):
+    wanted = []
+    for name, lines in {"a": [f"{i},x" for i in range(3000)], "b": ["only"], "c d": ["1", "", "3\r", ""]}.items():
+        os.makedirs(f"{scratch}/in/{name}/contacts")
+        with open(f"{scratch}/in/{name}/contacts/f.csv", "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+        wanted += [(name, i, line) for i, line in enumerate(lines, 1)]
+    found, blocks = [], set()
+
+    def keep(batch, _):
+        blocks.update(tuple(r) for r in batch.select("file_path", "block").distinct().collect())
+        found.extend(contacts.file_lines(batch).collect())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        stream = contacts.read_landed_files(spark, f"{scratch}/in")
+        stream.writeStream.foreachBatch(keep).trigger(availableNow=True).option(
+            "checkpointLocation", f"{scratch}/checkpoint").start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(blocks) > 4
+    assert sorted((unquote(r.file_path).split("/")[0], r.line_no, r.line) for r in found) == sorted(wanted)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import MICROS_PER_SECOND, epoch_micros, money
 from tidepool.plans.purchases import current_purchases
 from tidepool.plans.touchpoints import dedup_touchpoints
+from tidepool.session import written
 from tidepool.sources import given
 
 LOOKBACK_SECONDS = 7 * 86_400
@@ -90,6 +91,8 @@ def campaign_last_touch_attribution_job(spark: SparkSession, tables_dir: str) ->
 
 def campaign_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases, touches, campaigns = _inputs(spark, tables_dir)
+    touches = written(touches.where(F.col("campaign_id").isNotNull())
+                      .select("touch_id", "customer_id", "campaign_id", "event_time"), "campaign-touches")
     attribution = last_touch_attribution(purchases, touches, campaigns)
     return campaign_performance(attribution, touches, campaigns)
 

@@ -173,7 +173,7 @@ def union_parts(spark: SparkSession, paths: list[str], schema: StructType | None
                             if with_file else s.schema for s in scans])
     if with_file:
         target = target.add("_file", "string").add("_row_index", "long")
-    out = spark.createDataFrame([], target)  # makes the result belong to the caller's session
+    out = conform(spark.range(0).select(), target)  # makes the result belong to the caller's session
     for scan in scans:
         out = out.unionByName(conform(scan, target))
     return out
