@@ -69,3 +69,9 @@ def test_lost_segment_is_reported():
               "total": int(f.get("warc-segment-total-length", -1))} for r in records for f, block in warc.parse_records(r + b"\r\n\r\n")]
     assert warc._opened("id", parts)[0] == b"x" * 1000
     assert warc._opened("id", parts[:1] + parts[2:])[2] == warc._opened("id", parts[:-1])[2] == "segments are missing"
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    pages = spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING")
+    warc.write_archives(pages, f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0

@@ -335,3 +335,7 @@ def test_divided_files_lose_no_link(spark):
             everything.add(at)
             waiting += near[at]
     assert reached == everything
+
+
+def test_no_documents_fill_no_shards(odd, scratch):
+    assert sharding.sharded(odd.limit(0), 3, f"{scratch}/none").count() == 0
