@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool import fs
 from tidepool.llm import collocations, likelihood, recurrent, whitening
+from tidepool.session import checkpoint_dir
 
 rng = np.random.default_rng(3)
 
@@ -146,6 +148,19 @@ def test_collocations_match_brute_force(spark, monkeypatch, most):
         assert collocations.top_collocations(docs.limit(0)).count() == 0
 
 
+def test_turns_leave_one_copy_of_the_marks(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "MOST_WORDS", 5)
+    monkeypatch.setattr(collocations, "MOST_PHRASES", 3)
+    monkeypatch.setattr(collocations, "TRIES_AT_ONCE", 2)
+    folder = f"{checkpoint_dir(spark)}/tidepool-work"
+    earlier = set(fs.subfolders(spark, folder))
+    rows = [("a b c d e f g h i j k l m " * 12, "en")]
+    found = {tuple(r) for r in collocations.collocations(spark.createDataFrame(rows, "text STRING, lang STRING")).collect()}
+    assert found == brute_collocations(rows, 10)
+    left = Counter(name.rsplit("-", 1)[0] for name in set(fs.subfolders(spark, folder)) - earlier)
+    assert (left["word-marks"], left["phrase-marks"]) == (1, 1)
+
+
 def test_trie_finds_its_pairs_only():
     pairs = np.unique(np.minimum(rng.zipf(1.2, (20000, 2)), 90000), axis=0)
     numbers = rng.choice(np.append(pairs.ravel(), 0), 5000).astype(np.int32)

@@ -8,24 +8,29 @@ the states of all places of many texts at once, byte by byte of the two numbers,
 marks each place with the phrase that starts there.  The marks are counted per task and
 summed, and are the numbers that the next level starts from.
 
-Word lists and tries have a fixed greatest size.  Where there are more words or phrases,
-several take turns over the texts, and the driver holds those of one turn only.
+Word lists and tries have a fixed greatest size.  Where there are more words, several lists
+take turns over the texts; tasks hold several tries at once.  The places of the longest
+phrases are only counted.  What a turn has written is removed once the next has read it, so
+the disk needed does not depend on how many phrases are frequent.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import written
+from tidepool import fs
+from tidepool.session import work_root, written
 
 BREAK = b"."
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,6 +38,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + BREAK * len(BREAKS) + b" ")
 MOST_WORDS = 1 << 20  # words in one list
 MOST_PHRASES = 1 << 20  # phrases in one trie
+TRIES_AT_ONCE = 8  # tries that a task holds
 PLACES_AT_ONCE = 1 << 20  # places of texts whose states advance together
 COUNTED_AT_ONCE = 1 << 19  # distinct words that a task counts before passing them on
 BLOCK = 1024  # phrases whose counts are summed together
@@ -119,25 +125,41 @@ def place(parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return bases
 
 
-def in_turns(rows: DataFrame, keys: list[str], most: int) -> Iterator[pa.Table]:
-    """``rows`` in tables of about ``most`` rows at most, sorted by ``keys``; at least one."""
+def in_turns(rows: DataFrame, keys: list[str], most: int, by: Column) -> Iterator[tuple[pa.Table, bool]]:
+    """``rows`` in tables of about ``most`` rows, sorted by ``keys``, and whether each is the last; at
+    least one.  Rows equal in ``by`` share a table."""
     turns = math.ceil(rows.count() / most) or 1
     for turn in range(turns):
-        yield rows.where(F.pmod(F.xxhash64(*keys), F.lit(turns)) == turn).toArrow().sort_by([(k, "ascending") for k in keys])
+        found = rows.where(F.pmod(F.xxhash64(by), F.lit(turns)) == turn).toArrow()
+        yield found.sort_by([(k, "ascending") for k in keys]), turn == turns - 1
 
 
-def _marked(rows: DataFrame, mark, label: str) -> DataFrame:
-    """``rows`` with ``marks`` replaced by what ``mark`` finds for a batch; places marked before stay as they are."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = mark(batch)
-            earlier = batch["marks"]
-            if not earlier.null_count:
-                marks = pa.ListArray.from_arrays(marks.offsets, pa.array(
-                    np.maximum(marks.flatten().to_numpy(), earlier.flatten().to_numpy())))
-            yield batch.set_column(batch.schema.get_field_index("marks"), "marks", marks)
+class Marks:
+    """Rows with ``marks``, written anew by each turn, which then removes what the turn before it wrote."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self.rows, self.label, self.path = rows.withColumn("marks", F.lit(None).cast("array<int>")), label, None
+
+    def add(self, mark: Callable[[pa.RecordBatch], pa.ListArray], last: bool) -> None:
+        """Set ``marks`` to what ``mark`` finds for a batch; places marked before stay as they are.  After
+        the ``last`` turn, only the marks are left."""
+        schema = self.rows.select("marks").schema if last else self.rows.schema
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                marks = mark(batch)
+                earlier = batch["marks"]
+                if not earlier.null_count:
+                    marks = pa.ListArray.from_arrays(marks.offsets, pa.array(
+                        np.maximum(marks.flatten().to_numpy(), earlier.flatten().to_numpy())))
+                yield batch.set_column(batch.schema.get_field_index("marks"), "marks", marks).select(schema.names)
 
-    return written(rows.mapInArrow(run, rows.schema), label)
+        spark, path = self.rows.sparkSession, work_root(self.rows.sparkSession, self.label)
+        self.rows.mapInArrow(run, schema).write.parquet(path)
+        self.rows = spark.read.schema(schema).parquet(path)
+        if self.path:
+            fs.remove(spark, self.path)
+        self.path = path
 
 
 def counted_words(texts: DataFrame) -> DataFrame:
@@ -180,8 +202,8 @@ class WordNumbers:
 def numbered_words(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``texts`` as ``marks`` (the number of each frequent word, else 0), and the words by number."""
     spark, number, tables = texts.sparkSession, 0, []
-    rows = texts.select("lang", "text", F.lit(None).cast("array<int>").alias("marks"))
-    for found in in_turns(frequent, ["lang", "word"], MOST_WORDS):
+    marked = Marks(texts.select("lang", "text"), "word-marks")
+    for found, last in in_turns(frequent, ["lang", "word"], MOST_WORDS, F.struct("lang", "word")):
         number_of = spark.sparkContext.broadcast(WordNumbers(found.select(["lang", "word"]).combine_chunks(), number + 1))
 
         def mark(batch: pa.RecordBatch) -> pa.ListArray:
@@ -194,20 +216,21 @@ def numbered_words(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, Da
                 ends.append(ends[-1] + len(found) + 1)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(marks)))
 
-        rows = _marked(rows, mark, "word-marks")
+        marked.add(mark, last)
         number_of.destroy()  # the marks are written
         found = found.append_column("number", pa.array(range(number + 1, number + 1 + len(found)), pa.int32()))
         tables.append(written(spark.createDataFrame(found), "words"))
         number += len(found)
-    return rows.select("marks"), reduce(DataFrame.union, tables)
+    return marked.rows, reduce(DataFrame.union, tables)
 
 
-def counted_marks(marks: DataFrame, most: int) -> DataFrame:
-    """(number, a) of the marks above 0, none of them above ``most``; tasks pass their counts on in blocks."""
+def counted_marks(rows: DataFrame, most: int, mark: Callable[[pa.RecordBatch], pa.ListArray]) -> DataFrame:
+    """(number, a) of the marks above 0 that ``mark`` finds, none of them above ``most``; tasks pass their
+    counts on in blocks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(-(-(most + 1) // BLOCK) * BLOCK, np.int64)
         for batch in batches:
-            found += np.bincount(batch[0].flatten().to_numpy(), minlength=len(found))
+            found += np.bincount(mark(batch).flatten().to_numpy(), minlength=len(found))
         found[0] = 0
         blocks = found.reshape(-1, BLOCK)
         seen = np.flatnonzero(blocks.any(axis=1))
@@ -219,11 +242,12 @@ def counted_marks(marks: DataFrame, most: int) -> DataFrame:
         seen = np.flatnonzero(found)
         return pd.DataFrame({"number": (parts["block"].iat[0] * BLOCK + seen).astype(np.int32), "a": found[seen]})
 
-    return marks.mapInArrow(count, "block long, counts binary").groupBy("block").applyInPandas(total, "number int, a long")
+    return rows.mapInArrow(count, "block long, counts binary").groupBy("block").applyInPandas(total, "number int, a long")
 
 
-def longer_phrases(marks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """``marks`` one level up, and the phrases marked: ``number``, ``left`` and ``right`` part, and count ``a``."""
+def longer_phrases(marks: DataFrame, min_count: int, longest: bool) -> tuple[DataFrame | None, DataFrame]:
+    """``marks`` one level up (none for the ``longest`` phrases), and the phrases marked: ``number``,
+    ``left`` and ``right`` part, and count ``a``."""
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marked = batch[0].flatten().to_numpy()
@@ -233,28 +257,40 @@ def longer_phrases(marks: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
                 pairs, seen = np.unique(at[:-1][both] << 32 | at[1:][both], return_counts=True)
                 yield pa.record_batch({"pair": pairs, "seen": np.minimum(seen, min_count).astype(np.int32)})
 
-    spark, number, tables = marks.sparkSession, 0, []
+    spark, number, tables, counts = marks.sparkSession, 0, [], []
     frequent = written(marks.mapInArrow(neighbours, "pair long, seen int").groupBy("pair")
                        .agg(F.sum("seen").alias("seen")).where(F.col("seen") >= min_count).select("pair"), "candidates")
-    rows = marks.select(F.col("marks").alias("parts"), F.lit(None).cast("array<int>").alias("marks"))
-    for found in in_turns(frequent, ["pair"], MOST_PHRASES):
-        pairs = found["pair"].to_numpy()
-        parts = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
-        trie, before = spark.sparkContext.broadcast(Trie(parts)), number
 
+    def tries() -> Iterator[tuple[Broadcast, int, bool]]:
+        nonlocal number
+        for found, last in in_turns(frequent, ["pair"], MOST_PHRASES, F.shiftright("pair", 32)):
+            pairs, before = found["pair"].to_numpy(), number
+            parts = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+            number += len(pairs)
+            tables.append(written(spark.createDataFrame(pa.table({
+                "number": np.arange(before + 1, number + 1, dtype=np.int32),
+                "left": parts[:, 0].astype(np.int32), "right": parts[:, 1].astype(np.int32)})), "phrase-parts"))
+            yield spark.sparkContext.broadcast(Trie(parts)), before, last
+
+    up = Marks(marks.withColumnRenamed("marks", "parts"), "phrase-marks")
+    for held in batched(tries(), TRIES_AT_ONCE):
         def mark(batch: pa.RecordBatch) -> pa.ListArray:
-            marks = trie.value.marks(batch["parts"].flatten().to_numpy())
-            marks[marks > 0] += before
+            parts = batch["parts"].flatten().to_numpy()
+            marks = np.zeros(len(parts), np.int32)
+            for trie, before, _ in held:
+                found = trie.value.marks(parts)
+                marks += np.where(found > 0, found + np.int32(before), np.int32(0))  # a phrase is in one trie
             return pa.ListArray.from_arrays(batch["parts"].offsets, pa.array(marks))
 
-        rows = _marked(rows, mark, "phrase-marks")
-        trie.destroy()  # the marks are written
-        tables.append(written(spark.createDataFrame(pa.table({
-            "number": np.arange(number + 1, number + 1 + len(pairs), dtype=np.int32),
-            "left": parts[:, 0].astype(np.int32), "right": parts[:, 1].astype(np.int32)})), "phrase-parts"))
-        number += len(pairs)
-    up = rows.select("marks")
-    return up, reduce(DataFrame.union, tables).join(counted_marks(up, number), "number")
+        if longest:
+            counts.append(written(counted_marks(up.rows, number, mark), "phrase-counts"))
+        else:
+            up.add(mark, held[-1][2])
+        for trie, *_ in held:
+            trie.destroy()  # the marks are written or counted
+    if not longest:
+        counts.append(counted_marks(up.rows, number, lambda batch: batch["marks"]))
+    return None if longest else up.rows, reduce(DataFrame.union, tables).join(reduce(DataFrame.union, counts), "number")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 10,
@@ -275,7 +311,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
                          F.col("n").alias("a"), n.alias("heads"), n.alias("tails"))
     found, levels = None, []
     for size in range(2, longest + 1):
-        marks, pairs = longer_phrases(marks, min_count)
+        marks, pairs = longer_phrases(marks, min_count, size == longest)
         left = level.select(F.col("number").alias("left"), "lang", "phrase", "heads")
         right = level.select(F.col("number").alias("right"), "last", "tails")
         level = written(pairs.join(left, "left").join(right, "right").select(
