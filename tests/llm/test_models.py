@@ -100,6 +100,14 @@ def test_likelihoods_beat_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 30 * len(held) * 0.1
 
 
+def test_every_text_to_learn_from_trains_the_network_once(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(likelihood, "trained", lambda docs, vocabulary, weights, tasks: used.extend(docs.collect()) or weights)
+    docs = spark.createDataFrame([(i, f"w{i} x") for i in range(40)] + [(None, None), (7, None)], "doc_id INT, text STRING")
+    likelihood.text_likelihoods(docs, F.coalesce(F.col("doc_id"), F.lit(1)) % 4 > 0)
+    assert Counter(row.text for row in used) == Counter([f"w{i} x" for i in range(40) if i % 4] + [None, None])
+
+
 def test_rare_words_are_looked_up_and_classes_sum_to_one(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "COMMON", 3)
     docs = spark.createDataFrame([(1, "a b c d e e f"), (2, "a b c a"), (3, "f zz")], "doc_id INT, text STRING")

@@ -6,8 +6,8 @@ of its last two bytes, and takes its share of the class by its count plus one.
 word of the corpus has a probability, and what remains in a class is that of unknown words.
 
 Training is spread over tasks: in each round every task trains the same weights on
-documents of its own, and the results are averaged.  A fixed share of the documents is
-used for it, each of them whole.  In scoring, the counts of frequent words are known to
+documents of its own, and the results are averaged.  Every document to learn from is used
+once, as a whole.  In scoring, the counts of frequent words are known to
 every task; only rare words are looked up in a join, so no busy word meets in one task.
 """
 
@@ -38,6 +38,7 @@ END = OWN + ENDINGS  # the end of a text is a class by itself
 COMMON = 1 << 17  # at most so many words have counts that every task holds
 COUNTED_AT_ONCE = 1 << 19  # distinct words that a task counts before passing them on
 TOKENS_PER_TASK = 1 << 19
+LANES = 256  # documents that a task trains on side by side
 BLOCK = 4096
 ROWS_AT_ONCE = 1024
 SCORED = "row long, key {key}, n_tokens long, n_known long, log_counts double, log_share double, rare array<binary>"
@@ -110,9 +111,14 @@ def _shaped(flat: np.ndarray, like: recurrent.Weights) -> recurrent.Weights:
 def trained(docs: DataFrame, vocabulary, weights: recurrent.Weights, tasks: int, text: str = "text") -> recurrent.Weights:
     """The average of the weights that ``tasks`` tasks reach, each on its own part of ``docs``; without
     documents, ``weights``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [vocabulary.value.encode(words(t.as_py())).astype(np.int16).tobytes() for t in batch[0]]
+            yield pa.record_batch({"tokens": pa.array(tokens, pa.binary())})
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (value.as_py() for batch in batches for value in batch[0])
-        flat = _flat(recurrent.train(weights, (vocabulary.value.encode(words(t)) for t in texts), END))
+        tokens = (np.frombuffer(value.as_py(), np.int16).astype(np.int64) for batch in batches for value in batch[0])
+        flat = _flat(recurrent.train(weights, tokens, END, width=LANES))
         blocks = [flat[i:i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
         yield pa.record_batch({"block": list(range(len(blocks))), "weights": blocks})
 
@@ -121,20 +127,21 @@ def trained(docs: DataFrame, vocabulary, weights: recurrent.Weights, tasks: int,
         return pd.DataFrame({"block": found["block"][:1], "weights": [total.astype(np.float32).tobytes()]})
 
     schema = "block long, weights binary"
-    blocks = docs.select(text).repartition(tasks).mapInArrow(learn, schema).groupBy("block").applyInPandas(mean, schema)
+    encoded = docs.select(text).mapInArrow(encode, "tokens binary").repartition(tasks)
+    blocks = encoded.mapInArrow(learn, schema).groupBy("block").applyInPandas(mean, schema)
     found = sorted(blocks.collect())  # the weights of one network
     flat = np.frombuffer(b"".join(bytes(row["weights"]) for row in found), np.float32)
     return _shaped(flat, weights) if found else weights
 
 
 def text_likelihoods(docs: DataFrame, learn: Column, text: str = "text", key: str = "doc_id",
-                     fit_share: float = 1 / 8, rounds: int = 2) -> DataFrame:
+                     rounds: int = 2) -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_tokens`` (words and the end), ``n_known`` (of these, in the
     corpus), ``train_tokens`` (all tokens learned from), ``base_score`` (log10 probability by counts
     plus one alone) and ``score`` (log10 probability by the model).
 
-    Rows where ``learn`` is true are counted, and ``fit_share`` of them train the network.  A null or
-    empty text has only its end.  Rows and keys may repeat or be null.  With nothing to learn from,
+    Rows where ``learn`` is true are counted and train the network, a part of them in each of the
+    ``rounds``.  A null or empty text has only its end.  Rows and keys may repeat or be null.  With nothing to learn from,
     all words are unknown."""
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -159,11 +166,11 @@ def text_likelihoods(docs: DataFrame, learn: Column, text: str = "text", key: st
     outputs[:len(common[:OWN])] = [n for _, n in common[:OWN]]
     outputs[OWN:] = [*totals, ends + 1]
     weights = recurrent.start_weights(outputs, WORD_CLASSES, MEMBERS, HIDDEN)
-    tasks = min(math.ceil(total * fit_share / rounds / TOKENS_PER_TASK) or 1,
+    tasks = min(math.ceil(total / rounds / TOKENS_PER_TASK) or 1,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
-    luck = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) / (1 << 20) / fit_share * rounds
+    turn = F.pmod(F.xxhash64("key", "text"), F.lit(rounds))
     for i in range(rounds):
-        weights = trained(corpus.where((luck >= i) & (luck < i + 1)), vocabulary, weights, tasks)
+        weights = trained(corpus.where(turn == i), vocabulary, weights, tasks)
     network = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
