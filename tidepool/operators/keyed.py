@@ -99,7 +99,7 @@ class KeyedTable:
         if parts is not None:
             rows = rows.where(F.col(PART).isin(parts))
         if len(live) > 1 and self.order:
-            rows = first_per_key(rows, self.keys, self.order)
+            rows = first_per_key(rows.repartition(*self.keys), self.keys, self.order)
         elif len(live) > 1 and VERSION in rows.columns:
             newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
@@ -113,7 +113,8 @@ class KeyedTable:
         if self.part is not None:
             updates = updates.withColumn(PART, self.part.cast("int"))
         if self.order:
-            updates = first_per_key(updates, self.keys, self.order)
+            # dealt by key before they are sorted, so no task sorts all it has read
+            updates = first_per_key(updates.repartition(*self.keys), self.keys, self.order)
         live, schema = self._live()
         version, schema = self._write(updates, schema, whole=not live)
         if len(live) + 1 >= self.fold_after:
