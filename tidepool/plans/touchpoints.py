@@ -22,11 +22,10 @@ def dedup_touchpoints(touchpoints: DataFrame, with_deliveries: bool = True) -> D
     """One row per touch_id: its first delivery (smallest received_at), with
     the event name trimmed and lower-cased, and the number of deliveries.
 
-    Both forms combine per key inside each task before the shuffle, so even an
-    id delivered very many times moves one row per task: without the count a
-    ``row_number() = 1`` window (which Spark limits per key map-side), with it
-    one aggregate taking the smallest (received_at, row) and the count.  Rows
-    equal in touch_id and received_at are copies, so the choice is exact."""
+    Rows are dealt by touch_id first and sorted after that, so no task sorts all it
+    has read, however many rows a compressed file holds.  Rows equal in touch_id and
+    received_at are copies, so the choice is exact."""
+    touchpoints = touchpoints.repartition("touch_id")
     if not with_deliveries:
         first = Window.partitionBy("touch_id").orderBy("received_at")
         df = touchpoints.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
