@@ -75,6 +75,19 @@ def test_state_is_carried_across_windows_and_lanes():
     assert whole.keys() == cut.keys() and all(math.isclose(whole[d], cut[d], rel_tol=1e-4) for d in whole)
 
 
+def test_one_long_document_does_not_take_a_window_for_every_few_words():
+    docs = [np.append(rng.integers(0, 8, n), 8) for n in (3, 5000, *[6] * 40)]
+    found = list(recurrent.windows(docs, 8, 16, 10))
+    assert len(found) < 50 and max(target.size for _, target, *_ in found) <= 16 * 10
+    read = {i: [] for i in range(len(docs))}
+    for _, target, owner, *_ in found:
+        for lane, numbers in zip(target.T, owner.T):
+            for token, doc in zip(lane.tolist(), numbers.tolist()):
+                if doc >= 0:
+                    read[doc].append(token)
+    assert all(read[i] == doc.tolist() for i, doc in enumerate(docs))
+
+
 def tongues(n):
     """Made-up texts in one of two invented languages that share no words."""
     draw = random.Random(5)

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+ROWS = 1024  # so many predictions at once stay in a processor's cache
 
 
 def start_weights(counts: np.ndarray, word_classes: int, members: int, hidden: int, seed: int = 0) -> Weights:
@@ -38,6 +40,7 @@ def start_weights(counts: np.ndarray, word_classes: int, members: int, hidden: i
 
 def windows(docs: Iterable[np.ndarray], end: int, width: int, steps: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Run ``docs`` side by side in ``width`` lanes; a lane takes the next one when its last is done.
+    Once none is left, the lanes still in use take more steps at a time, so that few long documents take few windows.
 
     Yields, per step and lane, the token read before, the token to predict, the number of its
     document (-1 behind the last one) and 0 where a document starts, else 1; and the lanes in use."""
@@ -52,9 +55,11 @@ def windows(docs: Iterable[np.ndarray], end: int, width: int, steps: int) -> Ite
         used = np.flatnonzero([len(w) for w in waiting])
         if not len(used):
             return
-        target, owner = np.full((steps, len(used)), end), np.full((steps, len(used)), -1)
+        longest = max(len(waiting[lane]) for lane in used) if len(used) < width else steps
+        steps_now = max(steps, min(longest, steps * width // len(used)))
+        target, owner = np.full((steps_now, len(used)), end), np.full((steps_now, len(used)), -1)
         for at, lane in enumerate(used.tolist()):
-            size = min(steps, len(waiting[lane]))
+            size = min(steps_now, len(waiting[lane]))
             target[:size, at], waiting[lane] = waiting[lane][:size], waiting[lane][size:]
             owner[:size, at], owners[lane] = owners[lane][:size], owners[lane][size:]
         read = np.concatenate([last[None, used], target[:-1]])
@@ -62,63 +67,86 @@ def windows(docs: Iterable[np.ndarray], end: int, width: int, steps: int) -> Ite
         yield read, target, owner, (read != end).astype(np.float32), used
 
 
+def _halves(x: np.ndarray) -> list[np.ndarray]:
+    """The columns of the gate and those of the candidate, each in memory of its own."""
+    return [np.ascontiguousarray(half) for half in np.split(x, 2, axis=1)]
+
+
 def _run(w: Weights, read: np.ndarray, keep: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """States after each step, with what training needs: states before, gates, candidates, recurrent parts."""
-    steps, width = read.shape
-    hidden = state.shape[1]
-    seen = w["input"][read]
-    states, begun, gates, news, mixed = (np.empty((steps, width, hidden), np.float32) for _ in range(5))
-    for t in range(steps):
-        np.multiply(state, keep[t][:, None], out=begun[t])
-        recurrent = begun[t] @ w["state"]
-        gate = np.tanh(0.5 * (seen[t, :, :hidden] + recurrent[:, :hidden]), out=gates[t])
+    (gate_input, new_input), (gate_state, new_state) = _halves(w["input"]), _halves(w["state"])
+    gates, news = gate_input.take(read, axis=0), new_input.take(read, axis=0)
+    states, begun, mixed = (np.empty_like(gates) for _ in range(3))
+    part = np.empty_like(state)
+    for t, (before, gate, new, mix) in enumerate(zip(begun, gates, news, mixed)):
+        before[:] = state
+        before[keep[t] == 0] = 0
+        gate += np.matmul(before, gate_state, out=part)
+        gate *= 0.5
+        np.tanh(gate, out=gate)
         gate *= 0.5
         gate += 0.5
-        mixed[t] = recurrent[:, hidden:]
-        new = np.tanh(seen[t, :, hidden:] + gate * mixed[t], out=news[t])
-        state = np.add(begun[t], gate * (new - begun[t]), out=states[t])
+        np.matmul(before, new_state, out=mix)
+        new += np.multiply(gate, mix, out=part)
+        np.tanh(new, out=new)
+        state = np.subtract(new, before, out=states[t])
+        state *= gate
+        state += before
     return states, begun, gates, news, mixed
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn logits into exponentials; returns the sum of each row and the log share of the chosen column."""
-    np.minimum(logits, 60, out=logits)  # far above any trained output; keeps the sum finite
-    picked = logits[np.arange(len(logits)), chosen]
-    np.exp(logits, out=logits)
-    total = logits @ np.ones(logits.shape[1], np.float32)
-    return total, picked - np.log(total)
+def _spread(weight: np.ndarray, states: np.ndarray, training: bool, large: bool) -> tuple:
+    """Log sums of the exponentials of ``states @ weight``; in training also the gradients of these sums, by
+    state and summed up by weight."""
+    shares, top = states @ weight, 0.0
+    if large:  # exponentials might overflow
+        top = shares.max(axis=1)
+        shares -= top[:, None]
+    np.exp(shares, out=shares)
+    if not training:
+        return top + np.log(shares @ np.ones(len(weight.T), weight.dtype)), None, None
+    back = weight.T.copy()
+    back[:, -1] = 1
+    errors = shares @ back
+    total = errors[:, -1:].copy()
+    errors /= total
+    return top + np.log(total[:, 0]), errors[:, :-1], (states / total).T @ shares
 
 
 def _outputs(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights | None = None) -> tuple:
     """Log probabilities of the targets and, with ``grads``, the error of the states."""
-    word_classes, _, members = w["word"].shape
-    own = target < word_classes * members
-    group = np.where(own, target // members, target - word_classes * members + word_classes)
-    shares, error = states @ w["class"] + w["class_bias"], None
-    total, logs = _softmax(shares, group)
-    if grads is not None:
-        shares /= total[:, None]
-        shares[np.arange(len(target)), group] -= 1
-        grads["class"] = states.T @ shares
-        grads["class_bias"] = shares.sum(axis=0)
-        error = shares @ w["class"].T
-        grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(word_classes + 1))
-    for c in range(word_classes):
-        rows = order[edges[c]:edges[c + 1]]
-        if not len(rows):
-            continue
-        part, member = states[rows], target[rows] - c * members
-        shares = part @ w["word"][c] + w["word_bias"][c]
-        total, found = _softmax(shares, member)
-        logs[rows] += found
-        if grads is not None:
-            shares /= total[:, None]
-            shares[np.arange(len(rows)), member] -= 1
-            grads["word"][c], grads["word_bias"][c] = part.T @ shares, shares.sum(axis=0)
-            error[rows] += shares @ w["word"][c].T
-    return logs, error
+    word_classes, hidden, members = w["word"].shape
+    own, training = word_classes * members, grads is not None
+    order = np.argsort(target.astype(np.int16), kind="stable")
+    target, states = target[order], np.column_stack([states[order], np.ones(len(order), states.dtype)])
+    # biases are the weights of a state that is always one
+    groups = np.vstack([w["class"], w["class_bias"]])
+    words = np.concatenate([w["word"], w["word_bias"][:, None]], axis=1)
+    large = any((np.abs(x[..., :-1, :]).sum(axis=-2) + x[..., -1, :]).max() > 60 for x in (groups, words))
+    by_token = np.vstack([(words.transpose(0, 2, 1) + groups.T[:word_classes, None]).reshape(own, -1), groups.T[word_classes:]])
+    chosen = by_token.take(target, axis=0)
+    logs = np.einsum("ij,ij->i", states, chosen)
+    errors, group_grads, word_grads = -chosen[:, :-1], np.zeros_like(groups), np.zeros_like(words)
+    edges = np.searchsorted(target, np.arange(0, own + 1, members)).tolist()
+    parts = [(i, i + ROWS, groups, group_grads) for i in range(0, len(target), ROWS)]
+    parts += [(i, j, words[c], word_grads[c]) for c, (i, j) in enumerate(pairwise(edges)) if i < j]
+    for i, j, weight, grad in parts:
+        total, error, found = _spread(weight, states[i:j], training, large)
+        logs[i:j] -= total
+        if training:
+            errors[i:j] += error
+            grad += found
+    if training:
+        first = np.flatnonzero(np.diff(target, prepend=-1))
+        sums = np.zeros_like(by_token)
+        sums[target[first]] = np.add.reduceat(states, first)
+        of_words = sums[:own].reshape(word_classes, members, -1)
+        word_grads -= of_words.transpose(0, 2, 1)
+        group_grads -= np.vstack([of_words.sum(axis=1), sums[own:]]).T
+        grads |= {"class": group_grads[:-1], "class_bias": group_grads[-1], "word": word_grads[:, :-1], "word_bias": word_grads[:, -1]}
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return logs[back], errors[back]
 
 
 def log_likelihoods(w: Weights, docs: Iterable[np.ndarray], end: int, width: int = 256,
@@ -144,22 +172,30 @@ def gradients(w: Weights, read: np.ndarray, target: np.ndarray, valid: np.ndarra
     _, part = _outputs(w, states[valid], target[valid], grads)
     errors = np.zeros_like(states)
     errors[valid] = part
-    hidden = state.shape[1]
-    inputs = np.empty((*read.shape, 2 * hidden), np.float32)
-    recurrent = np.empty_like(inputs)
-    back = np.zeros_like(state)
+    gate_state, new_state = (np.ascontiguousarray(half.T) for half in _halves(w["state"]))
+    past = 1 - gates  # share of the state before in the state after
+    slope = gates * past
+    to_new, to_gate, mixed = gates * (1 - news * news), (news - begun) * slope, mixed * slope
+    gate_errors, new_errors, recurrent = (np.empty_like(states) for _ in range(3))
+    back, part = np.zeros_like(state), np.empty_like(state)
     for t in reversed(range(len(read))):
-        back = back + errors[t]
-        new = back * gates[t] * (1 - news[t] ** 2)
-        gate = (back * (news[t] - begun[t]) + new * mixed[t]) * gates[t] * (1 - gates[t])
-        inputs[t, :, :hidden], inputs[t, :, hidden:] = gate, new
-        recurrent[t, :, :hidden], recurrent[t, :, hidden:] = gate, new * gates[t]
-        back = (back * (1 - gates[t]) + recurrent[t] @ w["state"].T) * keep[t][:, None]
-    grads["state"] = begun.reshape(-1, hidden).T @ recurrent.reshape(-1, 2 * hidden)
-    order = np.argsort(read, axis=None, kind="stable")
-    tokens, first = np.unique(read.ravel()[order], return_index=True)
+        back += errors[t]
+        new = np.multiply(back, to_new[t], out=new_errors[t])
+        gate = np.multiply(back, to_gate[t], out=gate_errors[t])
+        gate += np.multiply(new, mixed[t], out=part)
+        np.multiply(new, gates[t], out=recurrent[t])
+        back *= past[t]
+        back += np.matmul(gate, gate_state, out=part)
+        back += np.matmul(recurrent[t], new_state, out=part)
+        back[keep[t] == 0] = 0
+    flat = begun.reshape(-1, state.shape[1]).T
+    grads["state"] = np.hstack([flat @ x.reshape(-1, state.shape[1]) for x in (gate_errors, recurrent)])
+    order = np.argsort(read.astype(np.int16), axis=None, kind="stable")
+    tokens = read.ravel()[order]
+    first = np.flatnonzero(np.diff(tokens, prepend=-1))
     grads["input"] = np.zeros_like(w["input"])
-    grads["input"][tokens] = np.add.reduceat(inputs.reshape(-1, 2 * hidden)[order], first)
+    grads["input"][tokens[first]] = np.hstack([np.add.reduceat(x.reshape(-1, state.shape[1])[order], first)
+                                        for x in (gate_errors, new_errors)])
     return grads, states[-1]
 
 
@@ -172,11 +208,12 @@ def train(w: Weights, docs: Iterable[np.ndarray], end: int, rate: float = 0.01,
     for i, (read, target, owner, keep, used) in enumerate(windows(docs, end, width, steps), 1):
         valid = owner >= 0
         grads, state[used] = gradients(w, read, target, valid, keep, state[used])
-        full = valid.sum() / (width * steps)  # the last lanes alone move little
+        seen = int(valid.sum())
+        full = seen / (width * steps)  # windows that hold little move little
+        step = rate * full * (1 - 0.99 ** i) ** 0.5 / (1 - 0.9 ** i)
         for name, grad in grads.items():
-            grad /= valid.sum()
+            grad /= seen
             mean[name] += 0.1 * (grad - mean[name])
-            square[name] += 0.01 * (grad ** 2 - square[name])
-            step = rate * full * np.sqrt(1 - 0.99 ** i) / (1 - 0.9 ** i)
+            square[name] += 0.01 * (grad * grad - square[name])
             w[name] -= step * mean[name] / (np.sqrt(square[name]) + 1e-6)
     return w
