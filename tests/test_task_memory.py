@@ -28,3 +28,15 @@ def test_merged_rows_are_dealt_before_they_are_sorted(spark, scratch, monkeypatc
         table.merge(spark.read.parquet(f"{scratch}/rows").withColumn("at", F.lit(at) + F.col("id")))
     assert [sorts_before_exchange(df) for df in (*written, table.read())] == [0, 0, 0]
     assert {(r.id, r.at) for r in table.read().collect()} == {(i, i + 1) for i in range(9)}
+
+
+def test_large_merges_and_reads_use_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    table, written = keyed.KeyedTable(spark, f"{scratch}/t", ["id"], [F.col("at")]), []
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, *rest, **more: written.append(rows) or write(rows, *rest, **more))
+    for at in (2, 1):
+        table.merge(spark.range(200).withColumn("at", F.lit(at)), 200)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*written, table.read())]
+    assert [tasks in plan for tasks, plan in zip((", 20)", ", 20)", ", 40)"), plans)] == [True] * 3
+    assert {(r.id, r.at) for r in table.read().collect()} == {(i, 1) for i in range(200)}

@@ -15,6 +15,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from tidepool import fs
 PART = "_part"
 VERSION = "_version"
 MARKER = "_committed.json"
+ROWS_PER_TASK = 1 << 19  # that a task sorts, about, however large a table grows
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -34,6 +36,15 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def dealt(df: DataFrame, keys: list[str], rows: int | None) -> DataFrame:
+    """``df`` dealt by key before it is sorted, so that no task sorts all it has read.
+
+    Many ``rows`` go to more tasks than the session's usual number, so that the memory of one does not grow with them."""
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil((rows or 0) / ROWS_PER_TASK)
+    return df.repartition(needed, *keys) if needed > usual else df.repartition(*keys)
+
+
 class KeyedTable:
     """A table below ``path`` with one row per key, the first by ``order``.
 
@@ -99,7 +110,7 @@ class KeyedTable:
         if parts is not None:
             rows = rows.where(F.col(PART).isin(parts))
         if len(live) > 1 and self.order:
-            rows = first_per_key(rows.repartition(*self.keys), self.keys, self.order)
+            rows = first_per_key(dealt(rows, self.keys, rows.count()), self.keys, self.order)
         elif len(live) > 1 and VERSION in rows.columns:
             newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
@@ -108,13 +119,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live()[0])
 
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge rows with the table's columns; returns them as stored, one per key."""
+    def merge(self, updates: DataFrame, rows: int | None = None) -> DataFrame:
+        """Merge rows with the table's columns; returns them as stored, one per key.  ``rows`` is about how
+        many there are, which lets large merges use more tasks."""
         if self.part is not None:
             updates = updates.withColumn(PART, self.part.cast("int"))
         if self.order:
-            # dealt by key before they are sorted, so no task sorts all it has read
-            updates = first_per_key(updates.repartition(*self.keys), self.keys, self.order)
+            updates = first_per_key(dealt(updates, self.keys, rows), self.keys, self.order)
         live, schema = self._live()
         version, schema = self._write(updates, schema, whole=not live)
         if len(live) + 1 >= self.fold_after:

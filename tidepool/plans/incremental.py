@@ -46,7 +46,7 @@ def load_range(spark: SparkSession, source: DataFrame, target_path: str, after,
     rows = rows.select(*EVENT_COLUMNS).withColumn("event_name", norm_event_name("event_name")).checkpoint()
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("m")).first()
     if stats["n"]:
-        events_table(spark, target_path).merge(rows)
+        events_table(spark, target_path).merge(rows, stats["n"])
     mark = upto if upto is not None else (stats["m"] or after)
     return int(stats["n"]), mark
 
