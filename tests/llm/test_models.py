@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,19 @@ def test_likelihoods_beat_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 30 * len(held) * 0.1
 
 
+def test_texts_are_split_and_looked_up_in_bulk(monkeypatch):
+    monkeypatch.setattr(likelihood, "BYTES_AT_ONCE", 64)
+    texts = [None, "", " \t\n", " A b\x0b\x0cÄ\r\nb ", "b\x1cc\u00a0d  Éa", "zz", *["x y z"] * 9]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    parts = list(likelihood.split_texts(iter([batch])))
+    found = [words for _, part in parts for words in part.to_pylist()]
+    assert len(parts) > 1 and found == [[*(t or "").encode().lower().split(), b""] for t in texts]
+    known = likelihood.Vocabulary([(b"b", 3), (b"x", 2)], np.ones(likelihood.ENDINGS))
+    words = [b"x", b"", b"wxyz", b"b", b"q"]
+    assert known.places(pa.array(words, pa.binary())).tolist() == [
+        1, 2, 3 + zlib.crc32(b"yz") % likelihood.ENDINGS, 0, 3 + zlib.crc32(b"q") % likelihood.ENDINGS]
+
+
 def test_every_text_to_learn_from_trains_the_network_once(spark, monkeypatch):
     used = []
     monkeypatch.setattr(likelihood, "trained", lambda docs, vocabulary, weights, tasks: used.extend(docs.collect()) or weights)

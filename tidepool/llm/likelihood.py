@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ OWN = WORD_CLASSES * MEMBERS
 ENDINGS = 64
 END = OWN + ENDINGS  # the end of a text is a class by itself
 COMMON = 1 << 17  # at most so many words have counts that every task holds
-COUNTED_AT_ONCE = 1 << 19  # distinct words that a task counts before passing them on
+COUNTED_AT_ONCE = 1 << 19  # counts that a task holds before passing them on
+BYTES_AT_ONCE = 1 << 23  # of texts that a task splits into words, about
 TOKENS_PER_TASK = 1 << 19
 LANES = 256  # documents that a task trains on side by side
 BLOCK = 4096
@@ -44,59 +45,61 @@ ROWS_AT_ONCE = 1024
 SCORED = "row long, key {key}, n_tokens long, n_known long, log_counts double, log_share double, rare array<binary>"
 
 
-def words(text: str | None) -> list[bytes]:
-    """The words of a text, split at ASCII white space, with A-Z in lower case; null has none."""
-    return (text or "").encode().lower().split()
+def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Rows, some at a time, with the words of each one's text: split at ASCII white space, with A-Z in lower case, and
+    an empty word for the end of the text.  A null text has only its end."""
+    for batch in batches:
+        rows = max(batch.num_rows * BYTES_AT_ONCE // (batch.nbytes + 1), 1)
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(part["text"], "")))
+            ended = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+            yield part, pc.ascii_split_whitespace(ended).cast(pa.list_(pa.binary()))
 
 
-def ending(word: bytes) -> int:
-    """The open class of a word."""
-    return zlib.crc32(word[-2:]) % ENDINGS
+def endings(words: pa.Array) -> np.ndarray:
+    """The open class of each word."""
+    last = pc.binary_slice(words, -2).dictionary_encode()
+    classes = np.array([zlib.crc32(end) % ENDINGS for end in last.dictionary.to_pylist()], np.int64)
+    return classes[last.indices.to_numpy()]
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n) over all texts; the empty word stands for the end of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        found: list[pa.Table] = []
+        for _, words in split_texts(batches):
+            found.append(pa.table(pc.value_counts(words.flatten()).flatten(), ["word", "n"]))
+            if sum(map(len, found)) > COUNTED_AT_ONCE:
+                summed = pa.concat_tables(found).group_by("word").aggregate([("n", "sum")])
+                found = [summed.select(["word", "n_sum"]).rename_columns(["word", "n"])]
+                if len(found[0]) > COUNTED_AT_ONCE // 2:
+                    yield from found.pop().to_batches()
+        for counts in found:
+            yield from counts.to_batches()
 
-        def passed_on() -> pa.RecordBatch:
-            rows = pa.record_batch({"word": pa.array(found, pa.binary()), "n": pa.array(found.values(), pa.int64())})
-            found.clear()
-            return rows
+    return docs.select(F.col(text).alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for value in batch[0]:
-                found.update(words(value.as_py()))
-                found[b""] += 1
-                if len(found) > COUNTED_AT_ONCE:
-                    yield passed_on()
-        yield passed_on()
 
-    return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Vocabulary(dict):
-    """Places of the common words, most frequent first; any other word has a place by its ending."""
+class Vocabulary:
+    """Places of the common words, most frequent first, then that of a text's end; any other word has a place by its ending."""
 
     def __init__(self, common: list[tuple[bytes, int]], open_totals: np.ndarray):
-        super().__init__((word, i) for i, (word, _) in enumerate(common))
-        counts = np.array([n for _, n in common], np.int64)
-        classes = np.array([OWN + ending(word) for word, _ in common[OWN:]], np.int64)
-        own = np.arange(min(len(common), OWN))
         self.size = len(common)
-        self.tokens = np.concatenate([own, classes, OWN + np.arange(ENDINGS)])
-        self.log_counts = np.concatenate([np.log10(counts + 1), np.zeros(ENDINGS)])
-        in_class = np.concatenate([self.log_counts[OWN:self.size], np.zeros(ENDINGS)])
-        self.log_shares = np.concatenate([np.zeros(len(own)), in_class - np.log10(open_totals)[self.tokens[len(own):] - OWN]])
-
-    def __missing__(self, word: bytes) -> int:
-        return self.size + ending(word)
-
-    def places(self, found: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        self.words = pa.array([*(word for word, _ in common), b""], pa.binary())
+        counts = np.array([n for _, n in common], np.int64)
+        own = np.arange(min(self.size, OWN))
+        classes = endings(self.words[len(own):self.size])
+        self.tokens = np.concatenate([own, OWN + classes, [END], OWN + np.arange(ENDINGS)])
+        self.log_counts = np.concatenate([np.log10(counts + 1), np.zeros(1 + ENDINGS)])
+        log_totals = np.log10(open_totals)
+        self.log_shares = np.concatenate([np.zeros(len(own)), self.log_counts[len(own):self.size] - log_totals[classes], [0], -log_totals])
 
-    def encode(self, found: list[bytes]) -> np.ndarray:
-        return np.append(self.tokens[self.places(found)], END)
+    def places(self, words: pa.Array) -> np.ndarray:
+        found = pc.index_in(words, value_set=self.words)
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = self.size + 1 + endings(words.filter(found.is_null()))
+        return places
 
 
 def _flat(w: recurrent.Weights) -> np.ndarray:
@@ -112,9 +115,11 @@ def trained(docs: DataFrame, vocabulary, weights: recurrent.Weights, tasks: int,
     """The average of the weights that ``tasks`` tasks reach, each on its own part of ``docs``; without
     documents, ``weights``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [vocabulary.value.encode(words(t.as_py())).astype(np.int16).tobytes() for t in batch[0]]
-            yield pa.record_batch({"tokens": pa.array(tokens, pa.binary())})
+        known = vocabulary.value
+        for _, words in split_texts(batches):
+            tokens = known.tokens[known.places(words.flatten())].astype(np.int16)
+            ends = np.cumsum(words.value_lengths(), dtype=np.int64)
+            yield pa.record_batch({"tokens": pa.array([t.tobytes() for t in np.split(tokens, ends[:-1])], pa.binary())})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = (np.frombuffer(value.as_py(), np.int16).astype(np.int64) for batch in batches for value in batch[0])
@@ -127,7 +132,7 @@ def trained(docs: DataFrame, vocabulary, weights: recurrent.Weights, tasks: int,
         return pd.DataFrame({"block": found["block"][:1], "weights": [total.astype(np.float32).tobytes()]})
 
     schema = "block long, weights binary"
-    encoded = docs.select(text).mapInArrow(encode, "tokens binary").repartition(tasks)
+    encoded = docs.select(F.col(text).alias("text")).mapInArrow(encode, "tokens binary").repartition(tasks)
     blocks = encoded.mapInArrow(learn, schema).groupBy("block").applyInPandas(mean, schema)
     found = sorted(blocks.collect())  # the weights of one network
     flat = np.frombuffer(b"".join(bytes(row["weights"]) for row in found), np.float32)
@@ -158,12 +163,12 @@ def text_likelihoods(docs: DataFrame, learn: Column, text: str = "text", key: st
     totals = np.ones(ENDINGS)  # of count plus one, and one for unknown words
     for group, n in in_texts.groupBy(class_of).agg(F.sum(F.col("n") + 1)).collect():
         totals[group] += n
-    for word, n in common[:OWN]:
-        totals[ending(word)] -= n + 1
+    own = common[:OWN]
+    np.subtract.at(totals, endings(pa.array([word for word, _ in own], pa.binary())), [n + 1 for _, n in own])
 
     vocabulary = spark.sparkContext.broadcast(Vocabulary(common, totals))
     outputs = np.zeros(END + 1)
-    outputs[:len(common[:OWN])] = [n for _, n in common[:OWN]]
+    outputs[:len(own)] = [n for _, n in own]
     outputs[OWN:] = [*totals, ends + 1]
     weights = recurrent.start_weights(outputs, WORD_CLASSES, MEMBERS, HIDDEN)
     tasks = min(math.ceil(total / rounds / TOKENS_PER_TASK) or 1,
@@ -177,14 +182,20 @@ def text_likelihoods(docs: DataFrame, learn: Column, text: str = "text", key: st
         known, first, about, done = vocabulary.value, TaskContext.get().partitionId() << 33, {}, []
 
         def encoded() -> Iterator[np.ndarray]:
-            texts = ((name, value.as_py()) for batch in batches for name, value in zip(batch["key"], batch["text"]))
-            for doc, (name, value) in enumerate(texts):
-                found = words(value)
+            doc = 0
+            for part, words in split_texts(batches):
+                found = words.flatten()
                 places = known.places(found)
-                rare = np.flatnonzero(places >= known.size)
-                about[doc] = (first + doc, name, len(found) + 1, len(found) - len(rare), known.log_counts[places].sum(),
-                              known.log_shares[places].sum(), [found[i] for i in rare])
-                yield np.append(known.tokens[places], END)
+                tokens, is_rare = known.tokens[places], places > known.size
+                rare = found.filter(pa.array(is_rare)).to_numpy(zero_copy_only=False)
+                edges = np.concatenate([[0], np.cumsum(words.value_lengths(), dtype=np.int64)])
+                rare_edges = np.concatenate([[0], np.cumsum(is_rare)])[edges]
+                sums = [np.add.reduceat(x[places], edges[:-1]).tolist() for x in (known.log_counts, known.log_shares)]
+                for name, log_counts, log_share, (i, j), (k, m) in zip(
+                        part["key"], *sums, pairwise(edges.tolist()), pairwise(rare_edges.tolist())):
+                    about[doc] = (first + doc, name, j - i, j - i - 1 - (m - k), log_counts, log_share, rare[k:m])
+                    yield tokens[i:j]
+                    doc += 1
 
         def rows_done() -> pa.RecordBatch:
             columns = [pa.array(column, f.type) for column, f in zip(zip(*done), schema)]
