@@ -92,6 +92,24 @@ def test_windows_are_written_once_when_final(spark, scratch):
     assert read([]) == [(hour[0], 2), (hour[1], 2), (hour[3], 1)]
 
 
+def test_open_windows_lie_on_disk_in_as_many_tasks_as_they_need(spark, scratch, monkeypatch):
+    monkeypatch.setattr(st, "ROWS_PER_TASK", 10)
+    provider, partitions = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    usual, before = spark.conf.get(provider), spark.conf.get(partitions)
+    heap = usual.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider")
+    spark.createDataFrame([ev(i, "a", i) for i in range(100)], SCHEMA).write.parquet(f"{scratch}/src")
+    spark.conf.set(provider, heap)
+    try:
+        query = st.start_final_window_counts(st.read_stream(spark, f"{scratch}/src"), f"{scratch}/out", f"{scratch}/ck", 7200,
+                                             open_events=115)
+        query.awaitTermination()
+        assert (spark.conf.get(provider), spark.conf.get(partitions)) == (heap, before)
+    finally:
+        spark.conf.set(provider, usual)
+    for state in query.lastProgress["stateOperators"]:
+        assert state["numShufflePartitions"] == 12 and any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_change_feed_never_goes_back_to_a_lower_seq(spark, scratch):
     schema = ("change_id BIGINT, source STRING, source_key STRING, op STRING, seq BIGINT, changed_at TIMESTAMP_NTZ, "
               "received_at TIMESTAMP_NTZ, email STRING, phone STRING, first_name STRING, last_name STRING, "
